@@ -76,10 +76,11 @@ class Settings:
     operating_thresholds: tuple[float, ...] = (0.3, 0.4, 0.5, 0.6, 0.7)
     horizons: tuple[int, ...] = (180, 270, 365, 540, 730)
 
-    # Approximate operators: rank error of quantile sketches, relative
-    # standard deviation of distinct-count sketches and bins of the binned AUC.
+    # Approximate operators: rank error of quantile sketches, log2 of the
+    # register count of distinct-count sketches (relative standard error
+    # about 1.04 / sqrt(2^lg_k), 0.8 % at 14) and bins of the binned AUC.
     quantile_rank_error: float = 0.001
-    distinct_rsd: float = 0.01
+    distinct_lg_k: int = 14
     auc_bins: int = 10_000
 
     # Day the scoring treats as "today"; None means the current date.
