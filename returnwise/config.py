@@ -83,8 +83,14 @@ class Settings:
     distinct_lg_k: int = 14
     auc_bins: int = 10_000
 
-    # Day the scoring treats as "today"; None means the current date.
-    as_of: dt.date | None = None
+    # Day the scoring treats as "today" (the published tables end here);
+    # None means the current date.
+    as_of: dt.date | None = dt.date(2026, 1, 15)
+    # Half-width of the call window in days: the holdout mean absolute error
+    # of the serving return-days model; a zero value falls back to the
+    # cross-validated error, a missing one leaves the window without margin.
+    call_margin_days: float | None = 98.4
+    cv_margin_days: float | None = None
 
     def today(self) -> dt.date:
         return self.as_of or dt.date.today()

@@ -22,10 +22,13 @@ SLIM_HISTORY_COLUMNS = ("subject_id", "visit_id", "opened_on", "closed_on", "met
                         "model_year", "payer_type", "work_type", "is_onboarding")
 
 
-def catalog_from_features(features: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Latest visit of every vehicle (see :func:`visit_features`) as its catalog row."""
+def catalog_from_features(features: DataFrame, cfg: Settings = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Latest visit of every vehicle (see :func:`visit_features`) as its catalog row.
+
+    ``carry`` names extra columns kept in front (e.g. the scope of a what-if history).
+    """
     last = features.where(F.col("visit_no") == F.col("visit_total"))
-    columns = []
+    columns = [F.col(c) for c in carry]
     for name in CATALOG_COLUMNS:
         if name == "meter":
             columns.append(F.when(F.col("meter") < F.lit(cfg.max_meter), F.col("meter")).alias("meter"))

@@ -24,13 +24,17 @@ DERIVED_COLUMNS = ("age_years", "stay_days", "open_month", "days_to_10k", "plan_
                    "gap_cycles", "meter_cycles")
 
 
-def subject_window():
-    return Window.partitionBy("subject_id").orderBy("opened_on", "visit_id")
+def subject_window(scope: tuple[str, ...] = ()):
+    return Window.partitionBy(*scope, "subject_id").orderBy("opened_on", "visit_id")
 
 
-def history_windows(visits: DataFrame) -> DataFrame:
-    """Visits plus the history columns (one row per visit)."""
-    ordered = subject_window()
+def history_windows(visits: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Visits plus the history columns (one row per visit).
+
+    ``scope`` names extra columns that separate independent histories of the
+    same vehicle (e.g. one what-if history per intake).
+    """
+    ordered = subject_window(scope)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step1 = visits.select(
@@ -81,17 +85,24 @@ def derived_features(history: DataFrame, plans: DataFrame, cfg: Settings = DEFAU
     return out.drop("p_plan_id", "p_plan_days", "p_plan_units", "p_plan_name")
 
 
-def visit_features(visits: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+def visit_features(visits: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
+                   scope: tuple[str, ...] = ()) -> DataFrame:
     """Visits with every history and derived column: the frame all datasets start from."""
-    return derived_features(history_windows(visits), plans, cfg)
+    return derived_features(history_windows(visits, scope), plans, cfg)
 
 
 # Reference SQL (DuckDB): every visit with its history and derived columns.
 # Built on the consolidated-visits SQL; the plan lookup joins ``service_plans``.
-def _features_sql() -> str:
+def features_sql(visits_sql: str | None = None, scope: str = "") -> str:
+    """Reference SQL prefix defining the CTE ``features`` over a CTE ``visits``.
+
+    ``visits_sql`` defaults to the consolidated visits; ``scope`` is a column
+    list prefix (e.g. ``"intake_id, "``) separating independent histories.
+    """
     from returnwise.operators.consolidation import CONSOLIDATED_VISITS_SQL
-    return f"""
-WITH visits AS ({CONSOLIDATED_VISITS_SQL}),
+    visits_sql = visits_sql or CONSOLIDATED_VISITS_SQL
+    body = f"""
+WITH visits AS ({visits_sql}),
 w1 AS (
   SELECT *,
     CAST(first(is_onboarding) OVER (PARTITION BY subject_id ORDER BY opened_on, visit_id
@@ -142,9 +153,10 @@ features AS (
    AND (p.year_to IS NULL OR coalesce(w4.model_year, 2021) <= p.year_to)
 )
 """
+    return body.replace("PARTITION BY subject_id", f"PARTITION BY {scope}subject_id")
 
 
-FEATURES_SQL = _features_sql()
+FEATURES_SQL = features_sql()
 
 VISIT_HISTORY_WINDOWS_SQL = FEATURES_SQL + """
 SELECT subject_id, visit_id, is_own_sale, visit_no, visit_total, next_opened_on, days_to_return,
