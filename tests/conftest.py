@@ -10,7 +10,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="returnwise-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="returnwise-tests", shuffle_partitions=8, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
