@@ -73,9 +73,15 @@ def last_visits(history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
              "visit_total", "model_year")
 
 
-def _with_last_visit(normalised: DataFrame, history: DataFrame) -> DataFrame:
-    keys = normalised.select(F.col("subject_key").alias("subject_id")).where(F.col("subject_id").isNotNull()).distinct()
-    last = last_visits(history, keys)
+def _with_last_visit(normalised: DataFrame, history: DataFrame, restrict: bool = True) -> DataFrame:
+    """Attach each intake's last visit.  ``restrict`` first narrows the history
+    to the intakes' vehicles (batch); a stream joins the full per-vehicle table."""
+    if restrict:
+        keys = (normalised.select(F.col("subject_key").alias("subject_id"))
+                .where(F.col("subject_id").isNotNull()).distinct())
+        last = last_visits(history, keys)
+    else:
+        last = last_visits(history)
     return normalised.join(last, normalised["subject_key"] == last["subject_id"], "left").drop("subject_id")
 
 
@@ -103,9 +109,14 @@ def validation_columns(cfg: Settings = DEFAULT) -> tuple[Column, Column]:
 
 
 def validate_intakes(intakes: DataFrame, history: DataFrame, cfg: Settings = DEFAULT,
-                     keep_context: bool = False) -> DataFrame:
-    """One row per intake_id with its normalised fields and first failing error, if any."""
-    joined = _with_last_visit(normalise_intakes(distinct_intakes(intakes), cfg), history)
+                     keep_context: bool = False, streaming: bool = False) -> DataFrame:
+    """One row per intake_id with its normalised fields and first failing error, if any.
+
+    With ``streaming`` the caller has already de-duplicated the stream (with
+    bounded state) and the history side is a static per-vehicle table.
+    """
+    unique = intakes if streaming else distinct_intakes(intakes)
+    joined = _with_last_visit(normalise_intakes(unique, cfg), history, restrict=not streaming)
     code, reason = validation_columns(cfg)
     out = joined.select("*", code.alias("error_code"), reason.alias("error_reason"))
     if keep_context:
@@ -400,3 +411,47 @@ DAYS_TO_MAINTENANCE_SQL = _SQL["days_to_maintenance"]
 CALL_PLAN_FROM_PLAN_DAYS_SQL = _SQL["call_plan_from_plan_days"]
 ADVISOR_MESSAGE_SQL = _SQL["advisor_message"]
 SERVICE_SUMMARY_SQL = _SQL["service_summary"]
+
+
+def score_intakes(validated: DataFrame, history: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
+                  predict_days=None, predict_churn=None) -> DataFrame:
+    """Scored record per intake: error, recomputed vehicle facts, return days, churn risk and call plan.
+
+    ``predict_days`` / ``predict_churn`` map recomputed catalog rows to a
+    ``predicted_days`` / ``probability`` column (fitted models); without them
+    the own median gap (plan days when missing) stands in for the return
+    prediction and the churn risk stays empty.
+    """
+    rows = recompute_with_intake(validated, history, plans, cfg)
+    if predict_days is not None:
+        rows = predict_days(rows)
+    else:
+        rows = rows.withColumn("predicted_days", F.coalesce(F.col("gap_median"), F.col("plan_days")))
+    rows = rows.withColumn("predicted_days", F.greatest(F.col("predicted_days"), F.lit(0.0)))
+    if predict_churn is not None:
+        rows = predict_churn(rows)
+    else:
+        rows = rows.withColumn("probability", F.lit(None).cast("double"))
+    # Several intakes may name one vehicle: key the plan by intake, not by vehicle.
+    as_catalog = rows.withColumn("subject_id", F.col("intake_id").cast("string"))
+    maintenance = days_to_maintenance(as_catalog, plans, cfg)
+    plan = call_plan(as_catalog, maintenance, cfg, prediction=F.col("predicted_days"))
+    base = as_catalog.join(plan.withColumnRenamed("days", "plan_or_model_days"), "subject_id")
+    scored = base.select(
+        "intake_id", F.col("subject_key").alias("subject_id"),
+        F.struct("model_line", F.col("model_year").cast("int").alias("model_year"), F.col("age_years").alias("age"),
+                 F.col("meter").alias("last_meter"), F.col("last_opened_on").alias("last_visit"),
+                 (F.col("is_own_sale") == 1).alias("own_sale"), "visit_total", "gap_median",
+                 F.col("rate_median").alias("rate")).alias("found"),
+        F.round("predicted_days", 1).alias("predicted_days"),
+        F.struct(F.round("probability", 4).alias("probability"),
+                 (F.col("probability") >= F.lit(cfg.alert_threshold)).alias("alert")).alias("churn_risk"),
+        F.struct("state", F.lit(cfg.today()).alias("reference_date"), "expected_return", "call_from", "call_to",
+                 F.lit(margin_days(cfg)).cast("double").alias("margin_days"), "basis").alias("call_plan"))
+    errors = validated.where(F.col("error_code").isNotNull()).select("intake_id", "error_code", "error_reason")
+    ok = scored.select("*", F.lit(None).cast("int").alias("error_code"), F.lit(None).cast("string").alias("error_reason"))
+    empty = {c: F.lit(None).cast(t) for c, t in ok.dtypes}
+    failed = errors.join(validated.select("intake_id", F.col("subject_key").alias("subject_id")), "intake_id").select(
+        "intake_id", "subject_id", *[empty[c].alias(c) for c in ("found", "predicted_days", "churn_risk", "call_plan")],
+        "error_code", "error_reason")
+    return ok.unionByName(failed)

@@ -47,3 +47,10 @@ def advisor_message(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT)
 def service_summary(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """What the scoring service stands on."""
     return scoring.service_summary(stages.history(spark, data_dir, cfg), cfg)
+
+
+def intake_batch_scoring(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Validate, recompute and score a batch of intakes into call-plan records."""
+    history = stages.history(spark, data_dir, cfg)
+    validated = scoring.validate_intakes(stages.intakes(spark, data_dir), history, cfg)
+    return scoring.score_intakes(validated, history, stages.plans_table(spark, data_dir), cfg)

@@ -7,6 +7,7 @@ and job outputs go under a folder the caller passes in.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, whose disk is the shared disk.
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="returnwise-"))
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
     return path.rstrip("/")
