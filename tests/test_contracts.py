@@ -138,3 +138,17 @@ def test_raw_contract_check_matches_python_rules(spark):
             if months:
                 expected[(export_id, "month_range", name)] = len(months)
     assert got == expected
+
+
+def test_catalog_refresh_publishes_the_catalog(spark, small_dir, odd_dir, scratch):
+    from returnwise.plans import refresh
+    row = refresh.refresh_catalog(spark, stages.raw_lines(spark, small_dir), stages.plans_table(spark, small_dir),
+                                  scratch).collect()[0]
+    published = refresh.current_version(spark, scratch, "catalog")
+    assert published.count() == row.n_subjects
+    assert published.where("eligible").count() == row.n_eligible
+    assert contracts.parity_differences(published, stages.catalog(spark, small_dir)).count() == 0
+    before = refresh.current_version(spark, scratch, "catalog").inputFiles()
+    with pytest.raises(contracts.ContractError):
+        refresh.refresh_catalog(spark, stages.raw_lines(spark, odd_dir), stages.plans_table(spark, odd_dir), scratch)
+    assert refresh.current_version(spark, scratch, "catalog").inputFiles() == before
