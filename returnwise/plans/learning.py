@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnwise.config import DEFAULT, Settings
+from returnwise.config import DEFAULT, NUMERIC_FEATURES, Settings
 from returnwise.operators import preparation
 from returnwise.plans import stages
 
@@ -41,3 +41,106 @@ def grouped_fold_assignment(spark: SparkSession, data_dir: str, cfg: Settings =
 def grouped_holdout_split(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """80/20 vehicle-grouped split of the regression dataset."""
     return preparation.grouped_holdout_split(stages.regression(spark, data_dir, cfg), cfg)
+
+
+def _models():
+    from returnwise.operators import models
+    return models
+
+
+def return_days_regression_cv(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Grouped 5-fold cross-validation of the return-days forest."""
+    return _models().regression_cv(stages.regression(spark, data_dir, cfg), cfg)
+
+
+def return_days_holdout_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Holdout error of the serving return-days model, which is saved."""
+    from returnwise.session import scratch_path
+    dataset = stages.regression(spark, data_dir, cfg)
+    split = preparation.grouped_holdout_split(dataset, cfg)
+    report, _, _ = _models().holdout_model(dataset, split, cfg, save_to=scratch_path(spark, "return-days-model"))
+    return report
+
+
+def _origin_metrics(scores: DataFrame, cfg: Settings) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from returnwise.operators import evaluation
+    labelled = scores.where(F.col("variant") == "global").withColumn("origin", F.lit("all")).unionByName(
+        scores.withColumn("origin", F.when(F.col("is_own_sale") == 1, F.lit("own")).otherwise(F.lit("external"))))
+    group = ("model", "variant", "origin")
+    counts = labelled.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"),
+                                          *evaluation.confusion_aggs(cfg.alert_threshold))
+    rates = counts.select(*group, "n", "positives", *evaluation.rate_columns()[:3], "fp", "fn")
+    auc = evaluation.roc_auc_exact(labelled, group).select(*group, "auc")
+    ap = evaluation.average_precision(labelled, group).select(*group, F.col("ap").alias("pr_auc"))
+    return rates.join(auc, list(group)).join(ap, list(group)).select(
+        *group, "n", "positives", "auc", "pr_auc", "precision", "recall", "f1", "fp", "fn")
+
+
+def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Out-of-fold comparison of the churn classifiers, global versus one model per origin."""
+    from returnwise.session import cut_lineage, scratch_path
+    scores = _models().out_of_fold_scores(stages.churn(spark, data_dir, cfg), ("RandomForest", "HistGradientBoosting"),
+                                          cfg)
+    path = scratch_path(spark, "oof-scores")
+    scores.write.mode("overwrite").parquet(path)
+    return cut_lineage(_origin_metrics(spark.read.parquet(path), cfg))
+
+
+def final_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Churn risk of every catalog vehicle from the selected model refitted on all labelled rows."""
+    from pyspark.sql import functions as F
+
+    from returnwise.operators import evaluation
+    from returnwise.session import scratch_path
+    models = _models()
+    winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
+    fitted = winner if winner in ("RandomForest", "HistGradientBoosting") else "RandomForest"
+    prep, model = models.fit_classifier(fitted, stages.churn(spark, data_dir, cfg), cfg)
+    model.write().overwrite().save(scratch_path(spark, f"churn-model-{fitted}"))
+    scored = models.churn_probability(prep, model, stages.catalog(spark, data_dir, cfg))
+    return scored.select("subject_id", F.lit(fitted).alias("model"), F.round("prob", 4).alias("probability"),
+                         (F.col("prob") >= F.lit(cfg.alert_threshold)).alias("alert"))
+
+
+def feature_importances(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Ten most important inputs of the final churn model."""
+    from returnwise.operators import evaluation
+    models = _models()
+    winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
+    fitted = winner if winner in ("RandomForest", "HistGradientBoosting") else "RandomForest"
+    prep, model = models.fit_classifier(fitted, stages.churn(spark, data_dir, cfg), cfg)
+    return spark.createDataFrame(models.importances(prep, model), "rank INT, feature STRING, importance DOUBLE")
+
+
+ABLATION_SETS = {
+    "all": (tuple(NUMERIC_FEATURES), ("payer_type", "work_type", "model_line")),
+    "no_model_line": (tuple(NUMERIC_FEATURES), ("payer_type", "work_type")),
+    "no_model_line_or_age": (tuple(c for c in NUMERIC_FEATURES if c != "age_years"), ("payer_type", "work_type")),
+    "history_only": (("visit_no", "gap_days", "gap_units", "gap_median", "gap_max", "rate", "rate_median",
+                      "days_to_10k", "plan_days", "gap_cycles"), ()),
+}
+
+
+def feature_set_ablation(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Out-of-fold AUC of the global random forest on nested feature sets."""
+    from pyspark.sql import functions as F
+
+    from returnwise.operators import evaluation
+    dataset = stages.churn(spark, data_dir, cfg)
+    if "model_line" not in dataset.columns:
+        dataset = dataset.join(stages.features(spark, data_dir, cfg).select("subject_id", "visit_id", "model_line"),
+                               ["subject_id", "visit_id"])
+    parts = []
+    for name, (numeric, categorical) in ABLATION_SETS.items():
+        scores = _models().out_of_fold_scores(dataset, ("RandomForest",), cfg, numeric, segmented=False,
+                                              categorical=categorical)
+        auc = evaluation.roc_auc_exact(scores, ("model",))
+        parts.append(auc.select(F.lit(name).alias("feature_set"),
+                                F.lit(len(numeric) + 1 + len(categorical)).alias("n_features"),
+                                (F.col("n_pos") + F.col("n_neg")).alias("n"), "auc"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
