@@ -243,3 +243,48 @@ ORDER BY auc DESC NULLS LAST,
          model
 LIMIT 1
 """
+
+
+def regression_baselines(dataset: DataFrame) -> DataFrame:
+    """MAE, RMSE and R² of three no-learning predictions of days to return, in one pass.
+
+    constant_median predicts the dataset median M; plan_days the plan days
+    (365 when missing); own_median_gap the vehicle's running median gap (M
+    when missing).  R² is NULL when the target is constant.
+    """
+    y = F.col("days_to_return").cast("double")
+    median = dataset.agg(F.percentile(y, F.lit(0.5)).alias("_m"))
+    with_m = dataset.crossJoin(F.broadcast(median))
+    predictions = {"constant_median": F.col("_m"),
+                   "plan_days": F.coalesce(F.col("plan_days"), F.lit(365.0)),
+                   "own_median_gap": F.coalesce(F.col("gap_median"), F.col("_m"))}
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(y).alias("var")]
+    for name, p in predictions.items():
+        aggs += [F.avg(F.abs(y - p)).alias(f"mae_{name}"), F.avg((y - p) * (y - p)).alias(f"mse_{name}")]
+    wide = with_m.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(name).alias("baseline"), F.col("n").alias("n"), F.col(f"mae_{name}").alias("mae"),
+                              F.sqrt(F.col(f"mse_{name}")).alias("rmse"),
+                              F.when(F.col("var") > 0, 1 - F.col(f"mse_{name}") / F.col("var")).alias("r2"))
+                     for name in predictions])
+    return wide.select(F.inline(rows))
+
+
+def _baselines_sql() -> str:
+    from returnwise.operators.datasets import REGRESSION_DATASET_SQL
+    return f"""
+WITH reg AS ({REGRESSION_DATASET_SQL}),
+m AS (SELECT quantile_cont(days_to_return, 0.5) AS m, avg(days_to_return) AS mean_y FROM reg),
+p AS (
+  SELECT 'constant_median' AS baseline, days_to_return AS y, m.m AS p, m.mean_y FROM reg, m
+  UNION ALL SELECT 'plan_days', days_to_return, coalesce(plan_days, 365.0), m.mean_y FROM reg, m
+  UNION ALL SELECT 'own_median_gap', days_to_return, coalesce(gap_median, m.m), m.mean_y FROM reg, m
+)
+SELECT baseline, count(*) AS n, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+       CASE WHEN sum((y - mean_y) * (y - mean_y)) > 0
+            THEN 1 - sum((y - p) * (y - p)) / sum((y - mean_y) * (y - mean_y)) END AS r2
+FROM p GROUP BY baseline
+"""
+
+
+# Reference SQL (DuckDB) of the no-learning baselines.
+REGRESSION_BASELINES_SQL = _baselines_sql()

@@ -144,3 +144,9 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, cfg: Settings = DEF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def regression_baselines(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """No-learning predictions of days to return scored on the regression dataset."""
+    from returnwise.operators import evaluation
+    return evaluation.regression_baselines(stages.regression(spark, data_dir, cfg))

@@ -40,3 +40,11 @@ def test_holdout_laws(spark, odd_dir):
     again = jobs.grouped_holdout_split(spark, odd_dir).toPandas()
     assert rows.sort_values(["subject_id", "visit_id"]).reset_index(drop=True).equals(
         again.sort_values(["subject_id", "visit_id"]).reset_index(drop=True))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_regression_baselines_match_reference_sql(spark, request, folder):
+    from returnwise.operators import evaluation
+    data_dir = request.getfixturevalue(folder)
+    assert_same(jobs.regression_baselines(spark, data_dir), duck_frame(data_dir, evaluation.REGRESSION_BASELINES_SQL),
+                ["baseline"], rel=1e-7)
