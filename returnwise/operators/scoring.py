@@ -166,8 +166,13 @@ def recompute_with_intake(validated: DataFrame, history: DataFrame, plans: DataF
     return rows.withColumnRenamed("subject_id", "subject_key")
 
 
-def days_to_maintenance(catalog: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Days until each vehicle's next service: plan days, or plan distance at its usual pace if sooner."""
+def with_maintenance(catalog: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Catalog rows plus ``maintenance_days``, ``maintenance_basis`` and ``maintenance_reason``.
+
+    Plan days, or plan distance at the vehicle's usual pace when that comes
+    sooner.  Added as columns (no join back), so a caller that needs both the
+    catalog and its maintenance days computes the catalog once.
+    """
     with_plan = attach_plan(catalog, plans, cfg)
     rate = F.col("rate_median")
     distance_days = F.col("p_plan_units") / rate
@@ -177,12 +182,20 @@ def days_to_maintenance(catalog: DataFrame, plans: DataFrame, cfg: Settings = DE
                                       F.format_string("%.1f", F.bround(rate, 1)), units_text,
                                       F.format_string("%.0f", F.bround(distance_days, 0)), F.col("p_plan_name"))
     calendar_reason = F.format_string("cumple %d días (plan %s)", F.col("p_plan_days"), F.col("p_plan_name"))
-    return with_plan.select(
-        "subject_id",
-        F.when(by_distance, distance_days).otherwise(F.col("p_plan_days").cast("double")).alias("days"),
-        F.when(by_distance, F.lit("distance")).otherwise(F.lit("calendar")).alias("basis"),
-        F.when(by_distance, distance_reason).otherwise(calendar_reason).alias("reason"),
+    out = with_plan.select(
+        "*",
+        F.when(by_distance, distance_days).otherwise(F.col("p_plan_days").cast("double")).alias("maintenance_days"),
+        F.when(by_distance, F.lit("distance")).otherwise(F.lit("calendar")).alias("maintenance_basis"),
+        F.when(by_distance, distance_reason).otherwise(calendar_reason).alias("maintenance_reason"),
     )
+    return out.drop("p_plan_id", "p_plan_days", "p_plan_units", "p_plan_name")
+
+
+def days_to_maintenance(catalog: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Days until each vehicle's next service: plan days, or plan distance at its usual pace if sooner."""
+    return with_maintenance(catalog, plans, cfg).select(
+        "subject_id", F.col("maintenance_days").alias("days"), F.col("maintenance_basis").alias("basis"),
+        F.col("maintenance_reason").alias("reason"))
 
 
 def margin_days(cfg: Settings = DEFAULT) -> float | None:
@@ -207,15 +220,16 @@ def call_window(base: Column, days: Column, margin: float | None, as_of: dt.date
     return expected, call_from, call_to, state
 
 
-def call_plan(catalog: DataFrame, maintenance: DataFrame, cfg: Settings = DEFAULT,
-              prediction: Column | None = None) -> DataFrame:
+def call_plan(catalog: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
+              prediction: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Call window and state per vehicle; the earlier of plan days and predicted days wins.
 
     ``prediction`` defaults to the vehicle's own median gap (catalog plan days
     when it has none), the no-learning stand-in for the return-days model.
+    ``keep`` names catalog columns carried into the result.
     """
     model_days = prediction if prediction is not None else F.coalesce(F.col("gap_median"), F.col("plan_days"))
-    joined = catalog.join(maintenance.select("subject_id", F.col("days").alias("_plan")), "subject_id")
+    joined = with_maintenance(catalog, plans, cfg).withColumnRenamed("maintenance_days", "_plan")
     use_plan = F.col("_plan") < F.col("_model")
     staged = joined.select("*", model_days.alias("_model")).select(
         "*", F.when(use_plan, F.col("_plan")).otherwise(F.col("_model")).alias("days"),
@@ -223,7 +237,8 @@ def call_plan(catalog: DataFrame, maintenance: DataFrame, cfg: Settings = DEFAUL
     expected, call_from, call_to, state = call_window(F.col("last_closed_on"), F.col("days"), margin_days(cfg),
                                                       cfg.today())
     return staged.select("subject_id", "days", "basis", expected.alias("expected_return"),
-                         call_from.alias("call_from"), call_to.alias("call_to"), state.alias("state"))
+                         call_from.alias("call_from"), call_to.alias("call_to"), state.alias("state"),
+                         *[c for c in keep if c not in ("subject_id", "days", "basis")])
 
 
 def advisor_message(plan: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -432,13 +447,10 @@ def score_intakes(validated: DataFrame, history: DataFrame, plans: DataFrame, cf
         rows = predict_churn(rows)
     else:
         rows = rows.withColumn("probability", F.lit(None).cast("double"))
-    # Several intakes may name one vehicle: key the plan by intake, not by vehicle.
-    as_catalog = rows.withColumn("subject_id", F.col("intake_id").cast("string"))
-    maintenance = days_to_maintenance(as_catalog, plans, cfg)
-    plan = call_plan(as_catalog, maintenance, cfg, prediction=F.col("predicted_days"))
-    base = as_catalog.join(plan.withColumnRenamed("days", "plan_or_model_days"), "subject_id")
+    rows = rows.withColumnRenamed("subject_key", "subject_id")
+    base = call_plan(rows, plans, cfg, prediction=F.col("predicted_days"), keep=tuple(rows.columns))
     scored = base.select(
-        "intake_id", F.col("subject_key").alias("subject_id"),
+        "intake_id", "subject_id",
         F.struct("model_line", F.col("model_year").cast("int").alias("model_year"), F.col("age_years").alias("age"),
                  F.col("meter").alias("last_meter"), F.col("last_opened_on").alias("last_visit"),
                  (F.col("is_own_sale") == 1).alias("own_sale"), "visit_total", "gap_median",

@@ -34,9 +34,7 @@ def days_to_maintenance(spark: SparkSession, data_dir: str, cfg: Settings = DEFA
 
 def call_plan_from_plan_days(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Call window and state per vehicle with the own-median-gap stand-in prediction."""
-    catalog = stages.catalog(spark, data_dir, cfg)
-    maintenance = scoring.days_to_maintenance(catalog, stages.plans_table(spark, data_dir), cfg)
-    return scoring.call_plan(catalog, maintenance, cfg)
+    return scoring.call_plan(stages.catalog(spark, data_dir, cfg), stages.plans_table(spark, data_dir), cfg)
 
 
 def advisor_message(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
