@@ -150,3 +150,9 @@ def regression_baselines(spark: SparkSession, data_dir: str, cfg: Settings = DEF
     """No-learning predictions of days to return scored on the regression dataset."""
     from returnwise.operators import evaluation
     return evaluation.regression_baselines(stages.regression(spark, data_dir, cfg))
+
+
+def balanced_group_folds(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Greedy largest-first vehicle folds of the regression dataset with even row totals."""
+    from returnwise.operators.balanced_folds import balanced_group_folds as assign
+    return assign(stages.regression(spark, data_dir, cfg), cfg)

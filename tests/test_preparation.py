@@ -48,3 +48,18 @@ def test_regression_baselines_match_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(jobs.regression_baselines(spark, data_dir), duck_frame(data_dir, evaluation.REGRESSION_BASELINES_SQL),
                 ["baseline"], rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_balanced_group_folds_follow_the_greedy_rule(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {r.subject_id: (r.n_rows, r.fold, r.fold_rows) for r in jobs.balanced_group_folds(spark, data_dir).collect()}
+    sizes = stages.regression(spark, data_dir).groupBy("subject_id").count().collect()
+    totals = [0] * 5
+    expected = {}
+    for row in sorted(sizes, key=lambda r: (-r["count"], r.subject_id.encode("utf-8"))):
+        fold = min(range(5), key=lambda f: (totals[f], f))
+        expected[row.subject_id] = (row["count"], fold)
+        totals[fold] += row["count"]
+    assert {k: v[:2] for k, v in got.items()} == expected
+    assert all(v[2] == totals[v[1]] for v in got.values())
