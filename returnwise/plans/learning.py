@@ -78,16 +78,49 @@ def _origin_metrics(scores: DataFrame, cfg: Settings) -> DataFrame:
         *group, "n", "positives", "auc", "pr_auc", "precision", "recall", "f1", "fp", "fn")
 
 
+def extra_trees_scores(churn: DataFrame, cfg: Settings = DEFAULT, segmented: bool = True) -> DataFrame:
+    """Out-of-fold scores of the randomised-trees candidate in the long score-table layout."""
+    from pyspark.sql import functions as F
+
+    from returnwise.operators.extra_trees import extra_trees_out_of_fold
+    keys = churn.select("subject_id", "visit_id", "is_own_sale", F.col("churn").alias("label"))
+    variants = [("global", churn)]
+    if segmented:
+        variants += [("segmented", churn.where(F.col("is_own_sale") == origin)) for origin in (1, 0)]
+    parts = []
+    for variant, rows in variants:
+        if rows.limit(1).count() == 0:
+            continue
+        scored = extra_trees_out_of_fold(rows, cfg).join(keys, ["subject_id", "visit_id"])
+        parts.append(scored.select(F.lit("ExtraTrees").alias("model"), F.lit(variant).alias("variant"), "fold",
+                                   "subject_id", "visit_id", "is_own_sale", "label", "prob"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Out-of-fold comparison of the churn classifiers, global versus one model per origin."""
+    """Out-of-fold comparison of the churn classifiers, global versus one model per origin.
+
+    The long score table (model, variant, fold, vehicle, visit, origin, label,
+    probability) is written under the checkpoint folder before the metrics.
+    """
     from returnwise.session import cut_lineage, scratch_path
-    scores = _models().out_of_fold_scores(stages.churn(spark, data_dir, cfg), ("RandomForest", "HistGradientBoosting"),
-                                          cfg)
+    churn = stages.churn(spark, data_dir, cfg)
+    scores = _models().out_of_fold_scores(churn, ("RandomForest", "HistGradientBoosting"), cfg)
+    scores = scores.unionByName(extra_trees_scores(churn, cfg))
     path = scratch_path(spark, "oof-scores")
     scores.write.mode("overwrite").parquet(path)
     return cut_lineage(_origin_metrics(spark.read.parquet(path), cfg))
 
 
+def extra_trees_churn(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Out-of-fold churn probabilities of the extremely randomised trees candidate."""
+    from returnwise.operators.extra_trees import extra_trees_out_of_fold
+    return extra_trees_out_of_fold(stages.churn(spark, data_dir, cfg), cfg)
+
+
 def final_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Churn risk of every catalog vehicle from the selected model refitted on all labelled rows."""
     from pyspark.sql import functions as F

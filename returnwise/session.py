@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,5 +68,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` reliably (survives executor loss) and drop its lineage.
+
+    The input is persisted for the duration of the checkpoint so the plan runs
+    once (a reliable checkpoint otherwise recomputes it to write the files).
+    """
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return persisted.checkpoint(eager=True)
+    finally:
+        persisted.unpersist()

@@ -46,3 +46,17 @@ def test_importances_laws(spark, small_dir):
     values = [v for _, _, v in top]
     assert values == sorted(values, reverse=True)
     assert abs(sum(model.featureImportances.toArray()) - 1) < 1e-9
+
+
+def test_extra_trees_scores_every_row_once_out_of_fold(spark, small_dir):
+    from returnwise.operators.extra_trees import extra_trees_out_of_fold
+    churn = stages.churn(spark, small_dir)
+    out = extra_trees_out_of_fold(churn, SMALL, trees=5, max_depth=4).toPandas()
+    assert len(out) == churn.count()
+    assert not out.duplicated(["subject_id", "visit_id"]).any()
+    assert out["prob"].between(0, 1).all()
+    folds = {r.subject_id: r.fold for r in preparation.grouped_fold_assignment(churn, SMALL).collect()}
+    assert all(folds[s] == f for s, f in zip(out["subject_id"], out["fold"]))
+    again = extra_trees_out_of_fold(churn, SMALL, trees=5, max_depth=4).toPandas()
+    merged = out.merge(again, on=["subject_id", "visit_id"])
+    assert (abs(merged["prob_x"] - merged["prob_y"]) < 1e-12).all()
