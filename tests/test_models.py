@@ -60,3 +60,15 @@ def test_extra_trees_scores_every_row_once_out_of_fold(spark, small_dir):
     again = extra_trees_out_of_fold(churn, SMALL, trees=5, max_depth=4).toPandas()
     merged = out.merge(again, on=["subject_id", "visit_id"])
     assert (abs(merged["prob_x"] - merged["prob_y"]) < 1e-12).all()
+
+
+def test_training_run_writes_a_complete_report(spark, small_dir, scratch):
+    from returnwise.plans import training
+    tiny = dataclasses.replace(SMALL, extra_trees=3, extra_max_depth=3, forest_trees=5, boosting_rounds=3)
+    report = training.run_training(spark, small_dir, scratch, tiny).toPandas()
+    sections = set(report["section"])
+    assert {"datasets", "baselines", "regression_cv", "regression_holdout", "classification", "selection",
+            "operating_points", "stay_days"} <= sections
+    models_seen = {m.split(".")[0] for m in report.loc[report["section"] == "classification", "metric"]}
+    assert models_seen == {"RandomForest", "HistGradientBoosting", "ExtraTrees"}
+    assert spark.read.json(f"{scratch}/metrics").count() == len(report)
