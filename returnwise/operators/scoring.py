@@ -145,9 +145,24 @@ def recompute_with_intake(validated: DataFrame, history: DataFrame, plans: DataF
                           cfg: Settings = DEFAULT) -> DataFrame:
     """Catalog row of each accepted intake's vehicle as if the intake were its newest visit.
 
+    Computed from per-vehicle summaries (see :mod:`returnwise.operators.append_visit`):
+    the cost does not grow with the number of intakes per vehicle, and a
+    vehicle with a huge history is spread over many tasks.
+    """
+    from returnwise.operators.append_visit import append_intake_features
+    ok = accepted(validated).select("intake_id", "subject_key", "entry_on", "close_on", "meter", "payer_type",
+                                    "work_type")
+    return append_intake_features(ok, history, plans, cfg)
+
+
+def replay_with_intake(validated: DataFrame, history: DataFrame, plans: DataFrame,
+                       cfg: Settings = DEFAULT) -> DataFrame:
+    """Same result as :func:`recompute_with_intake` by replaying the full history per intake.
+
     Every intake gets its own what-if history (the vehicle's visits plus the
-    intake), separated by ``intake_id`` in the window partition, so two
-    intakes of one vehicle never see each other.
+    intake), separated by ``intake_id`` in the window partition.  Simple and
+    obviously right, but its cost grows with intakes x history per vehicle;
+    kept as the cross-check of the summary-based path.
     """
     ok = accepted(validated).select("intake_id", "subject_key", "entry_on", "close_on", "meter", "payer_type",
                                     "work_type")

@@ -55,3 +55,42 @@ def test_daily_latency_rank_error(spark, odd_dir):
         for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
             assert (values < row[col]).mean() <= q + 0.01
             assert (values <= row[col]).mean() >= q - 0.01
+
+
+def test_summary_recompute_equals_history_replay(spark, odd_dir):
+    from returnwise.plans import stages
+    history = stages.history(spark, odd_dir)
+    plans = stages.plans_table(spark, odd_dir)
+    validated = scoring.validate_intakes(stages.intakes(spark, odd_dir), history)
+    replayed = scoring.replay_with_intake(validated, history, plans).toPandas()
+    assert_same(scoring.recompute_with_intake(validated, history, plans), replayed, ["intake_id"])
+
+
+def test_median_with_one_more_value(spark):
+    import random
+    import statistics
+
+    from pyspark.sql import functions as F
+
+    from returnwise.operators.append_visit import current_median, median_with
+    rnd = random.Random(7)
+    cases = []
+    for _ in range(300):
+        values = [float(rnd.randint(0, 20)) for _ in range(rnd.randint(0, 7))]
+        x = float(rnd.randint(-2, 22)) if rnd.random() > 0.1 else None
+        cases.append((values, x))
+    rows = []
+    for i, (values, x) in enumerate(cases):
+        ordered = sorted(values)
+        m = len(ordered)
+        low = (m - 1) // 2 - 1
+        s = [ordered[r] if 0 <= r < m else None for r in range(low, low + 4)]
+        rows.append((i, x, m, *s))
+    df = spark.createDataFrame(rows, "i INT, x DOUBLE, m INT, s0 DOUBLE, s1 DOUBLE, s2 DOUBLE, s3 DOUBLE")
+    s = [F.col(f"s{k}") for k in range(4)]
+    got = {r.i: r.med for r in df.select("i", median_with(F.col("x"), F.col("m"), s,
+                                                           current_median(F.col("m"), s)).alias("med")).collect()}
+    for i, (values, x) in enumerate(cases):
+        full = values + ([x] if x is not None else [])
+        expected = statistics.median(full) if full else None
+        assert got[i] == expected, (values, x, got[i], expected)
