@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, Settings
 from returnwise.functions.ranking import rank_within
+from returnwise.session import cut_lineage
 
 
 def past_values(history: DataFrame) -> DataFrame:
@@ -86,11 +87,12 @@ def append_intake_features(accepted: DataFrame, history: DataFrame, plans: DataF
     from returnwise.operators.scoring import last_visits
 
     keys = accepted.select(F.col("subject_key").alias("subject_id")).distinct()
-    past = history.join(keys, "subject_id", "left_semi")
+    # Only the named vehicles' visits, materialised once: every summary reads them.
+    past = cut_lineage(history.join(keys, "subject_id", "left_semi"))
     last = last_visits(past)
     first = past.groupBy("subject_id").agg(
         F.min_by("is_onboarding", F.struct("opened_on", "visit_id")).cast("int").alias("is_own_sale"))
-    values = past_values(past)
+    values = cut_lineage(past_values(past))
     gap_max = values.groupBy("subject_id").agg(F.max("gap_days").alias("past_gap_max"))
     gaps = middle_values(values, "gap_days").select(
         "subject_id", F.col("m").alias("gm"), *[F.col(f"s{i}").alias(f"g{i}") for i in range(4)])
