@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, Settings
+from returnwise.functions.ranking import prefix_sums_within
 
 MODEL_GROUP = ("model", "variant")
 
@@ -57,12 +58,15 @@ def score_counts(scores: DataFrame, group: Sequence[str], score: Column | None =
 
 
 def auc_from_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Mann-Whitney AUC per group from per-score counts; NULL with a single class."""
-    below = Window.partitionBy(*group).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    credit = counts.select(
+    """Mann-Whitney AUC per group from per-score counts; NULL with a single class.
+
+    The negatives below each score are a range-partitioned prefix sum, so a
+    group with very many distinct scores is not ordered inside one task.
+    """
+    summed = prefix_sums_within(counts, list(group), ["score"], ["neg"])
+    credit = summed.select(
         *group, "pos", "neg",
-        (F.col("pos").cast("double") * (F.coalesce(F.sum("neg").over(below), F.lit(0)) + 0.5 * F.col("neg")))
-        .alias("credit"))
+        (F.col("pos").cast("double") * (F.col("before_neg") + 0.5 * F.col("neg"))).alias("credit"))
     totals = credit.groupBy(*group).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
                                         F.sum("credit").alias("credit"))
     return totals.select(
@@ -90,11 +94,12 @@ def roc_auc_binned(scores: DataFrame, group: Sequence[str] = MODEL_GROUP, cfg: S
 
 def average_precision(scores: DataFrame, group: Sequence[str] = MODEL_GROUP) -> DataFrame:
     """Step-wise area under the precision-recall curve over distinct scores, descending."""
-    counts = score_counts(scores, group)
-    down = Window.partitionBy(*group).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    steps = counts.select(
+    counts = score_counts(scores, group).select("*", (F.col("pos") + F.col("neg")).alias("n"),
+                                                (-F.col("score")).alias("desc_score"))
+    summed = prefix_sums_within(counts, list(group), ["desc_score"], ["pos", "n"])
+    steps = summed.select(
         *group, "pos",
-        (F.sum("pos").over(down) / F.sum(F.col("pos") + F.col("neg")).over(down)).alias("precision_at"))
+        ((F.col("before_pos") + F.col("pos")) / (F.col("before_n") + F.col("n"))).alias("precision_at"))
     totals = steps.groupBy(*group).agg(F.sum("pos").alias("n_pos"),
                                        F.sum(F.col("pos") * F.col("precision_at")).alias("_weighted"))
     return totals.select(*group, "n_pos",
