@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnwise.config import DEFAULT, Settings
 from returnwise.operators import contracts
-from returnwise.operators.catalog import catalog_from_features
+from returnwise.operators.catalog import catalog_from_features, slim_history
+from returnwise.session import cut_lineage
 from returnwise.operators.history import visit_features
 from returnwise.plans import stages
 from returnwise.sources import exports
@@ -35,10 +36,16 @@ def catalog_contract_check(spark: SparkSession, data_dir: str, cfg: Settings = D
 
 
 def catalog_parity_check(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Differences between the catalog and one recomputed from the slim serving history alone."""
-    recomputed = catalog_from_features(
-        visit_features(stages.history(spark, data_dir, cfg), stages.plans_table(spark, data_dir), cfg), cfg)
-    return contracts.parity_differences(stages.catalog(spark, data_dir, cfg), recomputed)
+    """Differences between the catalog and one recomputed from the slim serving history alone.
+
+    The visits are consolidated once; the published catalog is built from
+    them and the recomputed one from their slim projection only.
+    """
+    visits = cut_lineage(stages.visits(spark, data_dir, cfg))
+    plans = stages.plans_table(spark, data_dir)
+    published = catalog_from_features(visit_features(visits, plans, cfg), cfg)
+    recomputed = catalog_from_features(visit_features(slim_history(visits), plans, cfg), cfg)
+    return contracts.parity_differences(published, recomputed)
 
 
 def export_ingest(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
