@@ -51,7 +51,7 @@ def slim_history(visits: DataFrame) -> DataFrame:
 
 
 def write_slim_history(history: DataFrame, path: str, buckets: int | None = None) -> None:
-    """Overwrite the history table clustered by vehicle and time-ordered inside each file.
+    """Write the history table (a new version folder) clustered by vehicle and time-ordered inside each file.
 
     Rows of one vehicle land in one hash partition, sorted by entry date and
     work order, so a scoring job that needs a few vehicles reads few files and
@@ -60,12 +60,16 @@ def write_slim_history(history: DataFrame, path: str, buckets: int | None = None
     (history
      .repartition(*([buckets] if buckets else []), "subject_id")
      .sortWithinPartitions("subject_id", "opened_on", "visit_id")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
 
 
 def write_catalog(catalog: DataFrame, path: str) -> None:
-    """Overwrite the catalog table, sorted by vehicle for pruned point lookups."""
-    catalog.repartition("subject_id").sortWithinPartitions("subject_id").write.mode("overwrite").parquet(path)
+    """Write the catalog table (a new version folder), sorted by vehicle for pruned point lookups.
+
+    Publishing a new version replaces the previous one for readers
+    (see :func:`returnwise.plans.refresh.publish_version`); nothing is removed.
+    """
+    catalog.repartition("subject_id").sortWithinPartitions("subject_id").write.parquet(path)
 
 
 def _catalog_sql() -> str:

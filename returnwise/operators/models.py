@@ -146,7 +146,7 @@ def holdout_model(dataset: DataFrame, split: DataFrame, cfg: Settings = DEFAULT,
     train, test = marked.where(~F.col("is_test")), marked.where(F.col("is_test"))
     prep, model, scored = _fit_predict_regression(train, test, cfg)
     if save_to:
-        model.write().overwrite().save(save_to)
+        model.write().save(save_to)
     metrics = regression_metrics(scored).collect()[0]
     report = dataset.sparkSession.createDataFrame(
         [(train.count(), test.count(), metrics.mae, metrics.rmse, metrics.r2)],

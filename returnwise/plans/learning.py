@@ -111,7 +111,7 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Setting
     scores = _models().out_of_fold_scores(churn, ("RandomForest", "HistGradientBoosting"), cfg)
     scores = scores.unionByName(extra_trees_scores(churn, cfg))
     path = scratch_path(spark, "oof-scores")
-    scores.write.mode("overwrite").parquet(path)
+    scores.write.parquet(path)
     return cut_lineage(_origin_metrics(spark.read.parquet(path), cfg))
 
 
@@ -131,7 +131,7 @@ def final_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAUL
     winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
     fitted = winner if winner in ("RandomForest", "HistGradientBoosting") else "RandomForest"
     prep, model = models.fit_classifier(fitted, stages.churn(spark, data_dir, cfg), cfg)
-    model.write().overwrite().save(scratch_path(spark, f"churn-model-{fitted}"))
+    model.write().save(scratch_path(spark, f"churn-model-{fitted}"))
     scored = models.churn_probability(prep, model, stages.catalog(spark, data_dir, cfg))
     return scored.select("subject_id", F.lit(fitted).alias("model"), F.round("prob", 4).alias("probability"),
                          (F.col("prob") >= F.lit(cfg.alert_threshold)).alias("alert"))

@@ -28,16 +28,21 @@ log = logging.getLogger(__name__)
 
 
 def publish_version(spark: SparkSession, root: str, name: str, writer) -> str:
-    """Write a table version with ``writer(path)`` and then point ``{root}/{name}/_current`` at it."""
+    """Write a table version with ``writer(path)`` into a new folder, then append a pointer record to it.
+
+    Nothing is overwritten or removed: readers take the newest pointer.
+    """
     version = uuid.uuid4().hex[:12]
     path = f"{root}/{name}/v-{version}"
     writer(path)
-    spark.createDataFrame([(path,)], "path STRING").coalesce(1).write.mode("overwrite").json(f"{root}/{name}/_current")
+    record = spark.createDataFrame([(path,)], "path STRING").select("path", F.current_timestamp().alias("published_at"))
+    record.coalesce(1).write.mode("append").json(f"{root}/{name}/_pointers")
     return path
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = spark.read.json(f"{root}/{name}/_current").collect()[0].path
+    pointers = spark.read.schema("path STRING, published_at TIMESTAMP").json(f"{root}/{name}/_pointers")
+    path = pointers.orderBy(F.desc("published_at"), F.desc("path")).limit(1).collect()[0].path
     return spark.read.parquet(path)
 
 

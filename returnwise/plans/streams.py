@@ -42,7 +42,7 @@ def intake_stream_scoring(spark: SparkSession, data_dir: str, cfg: Settings = DE
     query = intake_streams.start_scoring(stream_table(spark, data_dir, VISIT_INTAKES), score_batch,
                                          f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/out").drop("batch_id")
+    return intake_streams.read_output(spark, f"{root}/out")
 
 
 def request_log_stream_windows(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Rows arrive at most two hours out of time order and may be redelivered.
 Redeliveries are dropped within the watermark; hourly windows aggregate in
-update mode, and each micro-batch's updated windows are written keyed by
-batch id, so the latest version of every window is the final count and a
-replayed batch overwrites itself instead of double counting.
+update mode, and each micro-batch's updated windows are appended keyed by
+batch id and attempt, so the latest batch's version of every window is the
+final count and a replayed batch (a second attempt) is never counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +31,11 @@ def hourly_windows(log: DataFrame) -> DataFrame:
 
 def start_windows(log: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each attempt appends its own folder; readers keep one attempt per batch.
         (batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "route_template", "requests",
-                      "errors", "latency_mean", "latency_max", F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+                      "errors", "latency_mean", "latency_max", F.lit(batch_id).cast("long").alias("batch_id"),
+                      F.lit(uuid.uuid4().hex[:12]).alias("attempt"))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(output))
 
     writer = hourly_windows(log).writeStream.outputMode("update").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
@@ -41,7 +45,9 @@ def start_windows(log: DataFrame, output: str, checkpoint: str, available_now: b
 
 def current_windows(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of every (window_start, route_template) written so far."""
-    rows = spark.read.parquet(output)
+    written = spark.read.parquet(output)
+    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = written.join(chosen, ["batch_id", "attempt"])
     latest = Window.partitionBy("window_start", "route_template").orderBy(F.desc("batch_id"))
     return (rows.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
             .select("window_start", "route_template", "requests", "errors", "latency_mean", "latency_max"))

@@ -15,6 +15,7 @@ from the last commit and never counts a line twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,34 +76,44 @@ def finalize(parts: DataFrame, counts: DataFrame, cfg: Settings = DEFAULT) -> Da
 
 
 class VisitsState:
-    """Versioned state folder: ``v{n}/parts``, ``v{n}/counts`` and ``commits/`` records."""
+    """State folder: one new folder per attempted version and append-only ``commits/`` records.
+
+    A commit record names the version number, the folder holding it and the
+    last ``extracted_at`` it covers; nothing is ever overwritten or removed, so
+    a version left half-written by a killed job is simply never committed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    SCHEMA = "version LONG, folder STRING, last_extracted_at TIMESTAMP_NTZ"
+
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version LONG, last_extracted_at TIMESTAMP_NTZ").json(f"{self.root}/commits")
+            return self.spark.read.schema(self.SCHEMA).json(f"{self.root}/commits")
         except Exception:  # no commit written yet
             return None
 
-    def last_commit(self) -> tuple[int, dt.datetime | None]:
+    def _last(self):
         commits = self._commits()
         if commits is None:
-            return 0, None
-        row = commits.orderBy(F.desc("version")).limit(1).collect()
-        return (row[0].version, row[0].last_extracted_at) if row else (0, None)
+            return None
+        rows = commits.orderBy(F.desc("version")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def last_commit(self) -> tuple[int, dt.datetime | None]:
+        row = self._last()
+        return (row.version, row.last_extracted_at) if row else (0, None)
 
-    def load(self, version: int) -> tuple[DataFrame | None, DataFrame | None]:
-        if version == 0:
+    def load(self) -> tuple[DataFrame | None, DataFrame | None]:
+        row = self._last()
+        if row is None:
             return None, None
-        return (self.spark.read.parquet(f"{self.root}/v{version}/parts"),
-                self.spark.read.parquet(f"{self.root}/v{version}/counts"))
+        return (self.spark.read.parquet(f"{row.folder}/parts"), self.spark.read.parquet(f"{row.folder}/counts"))
 
     def visits(self, cfg: Settings = DEFAULT) -> DataFrame:
-        version, _ = self.last_commit()
-        parts, counts = self.load(version)
+        parts, counts = self.load()
         if parts is None:
             raise ValueError("no committed visits state yet")
         return finalize(parts, counts, cfg)
@@ -114,7 +125,7 @@ class VisitsState:
         if last is not None:
             batch = batch.where(F.col("extracted_at") > F.lit(last))
         new_parts, new_counts = partial_visits(batch, cfg)
-        old_parts, old_counts = self.load(version)
+        old_parts, old_counts = self.load()
         if old_parts is not None:
             touched = new_parts.select(*VISIT_KEY)
             merged_parts = merge_parts(old_parts.join(touched, list(VISIT_KEY), "left_semi").unionByName(new_parts))
@@ -125,9 +136,10 @@ class VisitsState:
         else:
             parts, counts = new_parts, new_counts
         target = version + 1
-        parts.write.mode("overwrite").parquet(f"{self.root}/v{target}/parts")
-        counts.write.mode("overwrite").parquet(f"{self.root}/v{target}/counts")
-        commit = self.spark.createDataFrame([(target, upto)], "version LONG, last_extracted_at TIMESTAMP_NTZ")
+        folder = f"{self.root}/v{target}-{uuid.uuid4().hex[:12]}"
+        parts.write.parquet(f"{folder}/parts")
+        counts.write.parquet(f"{folder}/counts")
+        commit = self.spark.createDataFrame([(target, folder, upto)], self.SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.root}/commits")
         return target
 
