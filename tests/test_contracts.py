@@ -30,6 +30,7 @@ def test_matches_reference_sql(spark, request, folder, name, sql, key):
 def test_catalog_contract(spark, odd_dir):
     row = jobs.catalog_contract_check(spark, odd_dir).collect()[0]
     assert row.passed and row.missing_features == []
+    # A deliberately incomplete catalog, made for this test.
     broken = stages.catalog(spark, odd_dir).drop("gap_max", "rate")
     row = contracts.catalog_contract_check(broken).collect()[0]
     assert not row.passed and row.missing_features == ["gap_max", "rate"]
@@ -46,6 +47,8 @@ def test_catalog_parity(spark, odd_dir):
 
 
 def test_gates_raise_with_every_failed_rule(spark, odd_dir):
+    # Deliberately broken copies of the real tables, made for this test:
+    # 50 repeated visits, then a churn label forced to 0.
     visits = stages.visits(spark, odd_dir)
     doubled = visits.unionByName(visits.limit(50))
     with pytest.raises(contracts.ContractError) as err:

@@ -24,6 +24,7 @@ def test_matches_reference_sql(spark, request, folder, name, sql, key):
 
 
 def test_hand_checked_fixture(spark):
+    # Made-up labels and scores for this test, small enough to count by hand.
     rows = [(0, .1), (0, .9), (1, .8), (1, .2), (0, .3), (1, .7)]
     scores = spark.createDataFrame([("m", "global", label, p) for label, p in rows],
                                    "model string, variant string, label int, prob double")
@@ -37,6 +38,7 @@ def test_hand_checked_fixture(spark):
 
 
 def test_single_class_gives_null(spark):
+    # Made-up scores with positives only.
     scores = spark.createDataFrame([("m", "g", 1, .4), ("m", "g", 1, .6)],
                                    "model string, variant string, label int, prob double")
     assert evaluation.roc_auc_exact(scores).collect()[0].auc is None
