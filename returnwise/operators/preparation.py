@@ -125,14 +125,18 @@ def grouped_fold_assignment(dataset: DataFrame, cfg: Settings = DEFAULT) -> Data
 def grouped_holdout_split(dataset: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Mark exactly ceil(share * vehicles) vehicles as test, chosen by seeded hash order.
 
-    The vehicles with the smallest hashes form the test side; finding them is
-    a top-k over one row per vehicle (bounded by k), and the marks are joined
-    back to the rows.
+    The vehicles with the smallest hashes form the test side.  k grows with
+    the data, so instead of a top-k merged in one place every vehicle gets its
+    position in hash order from a range-partitioned rank, and the first k are
+    marked; the marks are joined back to the rows.
     """
-    subjects = dataset.select("subject_id").distinct().select("subject_id", subject_hash(cfg, "holdout").alias("h"))
-    n_subjects = subjects.count()
+    from returnwise.functions.ranking import rank_within
+    subjects = dataset.select("subject_id").distinct().select(
+        "subject_id", F.lit(0).alias("_all"), subject_hash(cfg, "holdout").alias("h"))
+    ranked = rank_within(subjects, "_all", ["h", "subject_id"])
+    n_subjects = ranked.count()
     k = math.ceil(round(cfg.test_share * n_subjects, 9))
-    test = subjects.orderBy("h", "subject_id").limit(k).select("subject_id", F.lit(True).alias("is_test"))
+    test = ranked.where(F.col("pos") < k).select("subject_id", F.lit(True).alias("is_test"))
     return (dataset.select("subject_id", "visit_id").join(test, "subject_id", "left")
             .select("subject_id", "visit_id", F.coalesce("is_test", F.lit(False)).alias("is_test")))
 
