@@ -19,7 +19,8 @@ HASH_BITS = 20
 #: Bytes of the word beginnings that are terms of their own: they tie inflected forms together.
 HEAD_BYTES = 4
 FACTORS = 4
-LEAST_TEXTS = 40
+#: A term counts if this share of the sample has it, three texts at least.
+LEAST_SHARE = 0.002
 EPOCHS = 5
 BATCH = 256
 RATE = 0.03
@@ -57,7 +58,7 @@ def _margin(model: dict, rows: np.ndarray, terms: np.ndarray, n: int) -> tuple[n
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> dict:
     """A factorization machine on the hashed terms of each text, by Adam steps on small batches."""
     rng = np.random.default_rng(7)
-    found = np.bincount(np.concatenate(texts), minlength=1 << HASH_BITS) >= LEAST_TEXTS
+    found = np.bincount(np.concatenate(texts), minlength=1 << HASH_BITS) >= max(3, LEAST_SHARE * len(texts))
     slot = np.where(found, np.cumsum(found) - 1, -1).astype(np.int32)
     texts = [slot[t][slot[t] >= 0] for t in texts]
     rate = (labels.sum() + 1) / (len(labels) + 2)
