@@ -21,9 +21,12 @@ HEAD_BYTES = 4
 FACTORS = 4
 #: A term counts if this share of the sample has it, three texts at least.
 LEAST_SHARE = 0.002
-EPOCHS = 5
+STEPS = 400
 BATCH = 256
-RATE = 0.03
+RATE = 0.003
+DECAY = 1e-5
+#: Weights start at half the log-odds of terms whose count in toxic texts is so many deviations off.
+TELLING = 4
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -62,11 +65,17 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> dict:
     slot = np.where(found, np.cumsum(found) - 1, -1).astype(np.int32)
     texts = [slot[t][slot[t] >= 0] for t in texts]
     rate = (labels.sum() + 1) / (len(labels) + 2)
-    model = {"bias": np.array([np.log(rate / (1 - rate))]), "weights": np.zeros(found.sum()),
+    marked = np.repeat(labels, [len(t) for t in texts])
+    every = np.concatenate(texts)
+    both, bad = np.bincount(every, minlength=found.sum()), np.bincount(every, marked, found.sum())
+    expected = both * rate
+    telling = np.abs(bad - expected) > TELLING * np.sqrt(expected * (1 - rate))
+    odds = np.log((bad + rate) / (both - bad + 1 - rate) * (1 - rate) / rate)
+    model = {"bias": np.array([np.log(rate / (1 - rate))]), "weights": np.where(telling, odds / 2, 0),
              "factors": rng.normal(0, 0.01, (found.sum(), FACTORS))}
     first, second = ({k: np.zeros_like(x) for k, x in model.items()} for _ in range(2))
     step = 0
-    for _ in range(EPOCHS):
+    while texts and step < STEPS:
         order = rng.permutation(len(texts))
         for at in range(0, len(order), BATCH):
             some = order[at:at + BATCH]
@@ -75,8 +84,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> dict:
             margin, sums = _margin(model, rows, terms, len(some))
             error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[some]) / len(some)
             each = error[rows]
-            slopes = {"bias": np.array([error.sum()]), "weights": np.bincount(terms, each, len(model["weights"])) + 1e-5 * model["weights"],
-                      "factors": _sums(terms, len(model["weights"]), each[:, None] * (sums[rows] - model["factors"][terms])) + 1e-5 * model["factors"]}
+            slopes = {"bias": np.array([error.sum()]), "weights": np.bincount(terms, each, len(model["weights"])) + DECAY * model["weights"],
+                      "factors": _sums(terms, len(model["weights"]), each[:, None] * (sums[rows] - model["factors"][terms])) + DECAY * model["factors"]}
             step += 1
             for k, slope in slopes.items():
                 first[k] += 0.1 * (slope - first[k])
