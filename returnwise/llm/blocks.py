@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from returnwise.llm.words import slices, text_bytes
 from returnwise.session import cut_lineage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Packed text of the corpus for each bucket of questions.
+BUCKET_BYTES = 4 << 20
 _BLOCK = "block long, doc_ids array<long>, ends binary, text binary"
 
 
 def press(data: np.ndarray) -> bytes:
     raw = np.ascontiguousarray(data).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(raw, asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
 def unpress(data: bytes, kind: type) -> np.ndarray:
@@ -57,6 +59,12 @@ def pack(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(packed, _BLOCK))
 
 
+def bucket_count(blocks: DataFrame) -> int:
+    """So many buckets that the questions of one fit into a task."""
+    total = blocks.agg(F.sum(F.expr("length(text)"))).first()[0] or 0
+    return max(1, -(-total // BUCKET_BYTES))
+
+
 def opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each row of a batch of blocks, with its text bytes and the offsets of its texts."""
     for i in range(batch.num_rows):
@@ -83,11 +91,11 @@ def ask(blocks: DataFrame, questions: Callable[[dict, np.ndarray, np.ndarray], I
     return blocks.mapInArrow(asked, "bucket int, block long, body binary")
 
 
-def answered(questions: DataFrame, answer: Callable[[list[bytes]], tuple[list[bytes], int, int]]) -> DataFrame:
-    """The answer to each question: ``answer`` takes all bodies of a bucket, and gives theirs and two totals."""
+def answered(questions: DataFrame, answer: Callable[[int, list[bytes]], tuple[list[bytes], int, int]]) -> DataFrame:
+    """The answer to each question: ``answer`` takes a bucket and all its bodies, and gives theirs and two totals."""
     def answers(rows: pa.Table) -> pa.Table:
         rows = rows.take(pa.array(np.argsort(np.asarray(rows["block"]), kind="stable")))
-        bodies, *totals = answer(rows["body"].to_pylist())
+        bodies, *totals = answer(rows["bucket"][0].as_py(), rows["body"].to_pylist())
         first = np.arange(len(bodies)) == 0
         return pa.table({"bucket": rows["bucket"], "block": rows["block"], "body": pa.array(bodies, pa.binary()),
                          "total": pa.array(first * totals[0], pa.int64()), "distinct": pa.array(first * totals[1], pa.int64())})

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnwise.llm.blocks import (BLOCK_BYTES, answered, ask, dealt, opened, pack, press, press_keys, unpress, unpress_keys,
+from returnwise.llm.blocks import (answered, ask, bucket_count, dealt, opened, pack, press, press_keys, unpress, unpress_keys,
                                    with_answers)
 from returnwise.llm.words import BLANKS, hash_words, scramble, slices
 from returnwise.session import cut_lineage
@@ -144,7 +144,7 @@ def _merged(bodies: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarr
     return keys, every[counts > 0], counts[counts > 0]
 
 
-def _word_counts(bodies: list[bytes]) -> tuple[list[bytes], int, int]:
+def _word_counts(bucket: int, bodies: list[bytes]) -> tuple[list[bytes], int, int]:
     keys, known, counts = _merged(bodies)
     at = [np.searchsorted(known, k) for k in keys]
     known, counts = np.append(known, 0), np.append(counts, 0)
@@ -168,8 +168,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     Counts and tries are spread by hash.  Blocks of texts ask them for each distinct word and pair once.
     """
     blocks = pack(docs)
-    total = blocks.agg(F.sum(F.expr("length(text)"))).first()[0] or 0
-    buckets = max(1, -(-total * 3 // BLOCK_BYTES))
+    buckets = bucket_count(blocks)
 
     def words(row, buf, offsets):
         tokens, _, learnt = _tokens(row, buf, offsets, folds)
@@ -182,7 +181,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         tokens, _, learnt = _tokens(row, buf, offsets, folds)
         return _questions(*_counted(_pairs(tokens), learnt)[:2], buckets)
 
-    def pair_codes(bodies: list[bytes]) -> tuple[list[bytes], int, int]:
+    def pair_codes(bucket: int, bodies: list[bytes]) -> tuple[list[bytes], int, int]:
         keys, known, counts = _merged(bodies)
         trie = PairTrie(known, np.minimum(1 - np.round(STEPS * np.log10(counts / max(1, n_train))), 65_535).astype(np.uint16))
         return [press(trie.find(k)) for k in keys], 0, 0

@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnwise.llm.blocks import BLOCK_BYTES, answered, ask, dealt, opened, pack, press, press_keys, unpress, unpress_keys, with_answers
-from returnwise.llm.words import scramble
-from returnwise.session import cut_lineage
+from returnwise.llm.blocks import answered, ask, bucket_count, dealt, opened, pack, press, press_keys, unpress, unpress_keys, with_answers
+from returnwise.llm.words import scramble, slices
 
 #: Bytes that a repeated passage has at least, and those of the pieces whose hashes lead equal passages together.
 LEAST = 50
-GRAM = 14
+GRAM = 20
+_TIMES = np.random.default_rng(50).integers(1, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FIRST = np.iinfo(np.int64).min
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -37,7 +37,8 @@ def runs(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if len(part) < LEAST:
             break
         words = _words_at(part)[:len(part) - 7]
-        least = scramble(words[:len(part) - GRAM + 1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[GRAM - 8:])
+        last = len(part) - GRAM + 1
+        least = scramble(sum(words[at:at + last] * times for at, times in zip((0, 8, GRAM - 8), _TIMES)))
         width = 1
         while width < LEAST - GRAM + 1:
             step = min(width, LEAST - GRAM + 1 - width)
@@ -67,9 +68,12 @@ def _firsts(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, docs: np.ndar
     """Of pieces with equal bytes the one of the smallest document: the pieces that stand for others, and for which."""
     if not len(sizes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    begin = np.cumsum(sizes) - sizes
-    step = np.arange(len(text)) - np.repeat(begin, sizes)
-    content = np.add.reduceat((text.astype(np.uint64) + np.uint64(1)) * _POWERS[step % len(_POWERS)] + (step // len(_POWERS)).astype(np.uint64), begin)
+    ends = np.append(0, np.cumsum(sizes))
+    content = np.empty(len(sizes), np.uint64)
+    for a, b in slices(ends, 1 << 20):
+        step = np.arange(ends[b] - ends[a]) - np.repeat(ends[a:b] - ends[a], sizes[a:b])
+        values = (text[ends[a]:ends[b]] + np.uint64(1)) * _POWERS[step % len(_POWERS)] + (step // len(_POWERS)).astype(np.uint64)
+        content[a:b] = np.add.reduceat(values, ends[a:b] - ends[a])
     order = np.lexsort((docs, content, keys, sizes))
     new = np.ones(len(order), bool)
     for x in (content, keys, sizes):
@@ -139,7 +143,7 @@ def smallest_documents(text: np.ndarray, windows: np.ndarray, docs: np.ndarray)
     return out
 
 
-def _shared(bodies: list[bytes]) -> tuple[list[bytes], int, int]:
+def _shared(bucket: int, bodies: list[bytes]) -> tuple[list[bytes], int, int]:
     """Of the keys of each block, those that another block has too."""
     keys = [unpress_keys(b) for b in bodies]
     every, counts = np.unique(np.concatenate(keys), return_counts=True)
@@ -159,8 +163,13 @@ def _pack(starts: np.ndarray, windows: np.ndarray, keys: np.ndarray, docs: np.nd
     return len(starts).to_bytes(8, "little") + len(table).to_bytes(8, "little") + table + press(text)
 
 
-def _judged(bodies: list[bytes]) -> tuple[list[bytes], int, int]:
-    """For each block's pieces, the windows that a smaller document has too: their starts in the block."""
+def _judged(bucket: int, bodies: list[bytes]) -> tuple[list[bytes], int, int]:
+    """For each block's pieces, the windows that a smaller document has too: their starts in the block.
+
+    Buckets below 0 hold what blocks tell themselves; it goes back as it is.
+    """
+    if bucket < 0:
+        return bodies, 0, 0
     parts = [_unpack(b) for b in bodies]
     starts, windows, keys, docs, text = (np.concatenate(x) for x in zip(*parts))
     sizes = windows + LEAST - 1
@@ -190,8 +199,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     copy per block; those that meet are put in a suffix array, whose common prefixes show the repeats.
     """
     blocks = pack(docs)
-    total = blocks.agg(F.sum(F.expr("length(text)"))).first()[0] or 0
-    buckets = max(1, -(-total * 3 // BLOCK_BYTES))
+    buckets = bucket_count(blocks)
 
     def keys(row, buf, offsets):
         found = np.unique(runs(buf, offsets)[2])
@@ -215,16 +223,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         begin = np.cumsum(sizes) - sizes
         others = np.setdiff1d(np.arange(len(starts)), first)
         stand = first[stands[others]]
-        yield -1, press(np.stack([starts[others], windows[others], starts[stand], docs[others] > docs[stand]]).astype(np.int64))
-        order, at = dealt(keys[first], buckets)
+        yield -1 - row["block"] % buckets, press(np.stack([starts[others], windows[others], starts[stand], docs[others] > docs[stand]]).astype(np.int64))
+        order, at = dealt(keys[first], 2 * buckets)
         for i, (a, b) in enumerate(zip(at, at[1:])):
             if a < b:
                 x = first[order[a:b]]
                 yield i, _pack(starts[x], windows[x], keys[x], docs[x], text[_spread(begin[x], sizes[x])])
 
-    sent = cut_lineage(ask(asked, pieces))
-    judged = answered(sent.filter("bucket >= 0"), _judged).select("bucket", "block", "body")
-    back = with_answers(blocks, sent.filter("bucket < 0").unionByName(judged), "gone")
+    back = with_answers(blocks, answered(ask(asked, pieces), _judged), "gone")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
