@@ -142,7 +142,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = known.join(texts.withColumnRenamed("node", "id"), ["h1", "h2", "id"], "left_semi").dropDuplicates(["h1", "h2"])
     bands = firsts.select(F.col("id").alias("node"), F.explode("bands").alias("band"))
     full = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    groups = components(bands.join(full, "band").filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    # Every text is tied to the least text of all its bands, and so are the least texts of the other bands.
+    near = bands.join(full, "band").groupBy("node").agg(F.min("least").alias("b"), F.collect_set("least").alias("others"))
+    near = near.select("b", F.explode(F.array_union("others", F.array("node"))).alias("a")).filter("a <> b").distinct()
+    groups = components(near)
 
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     tasks = max(1, -(-groups.count() // TILE_DOCS))
@@ -152,7 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     low, high = F.least("part", "other"), F.greatest("part", "other")
     task = F.when(F.col("parts") > 1, F.xxhash64("root", low, high)).otherwise(F.pmod(F.xxhash64("root"), F.lit(tasks)))
     members = members.select("node", "root", "part", low.alias("low"), high.alias("high"), task.alias("task"))
-    tiles = rows.join(members.withColumnRenamed("node", "id"), "id")
+    tiles = rows.join(members.withColumnRenamed("node", "id").hint("merge"), "id")  # members grow with the table
 
     def compared(rows: pa.Table) -> pa.Table:
         out = {"node": [], "root": [], "links": []}
