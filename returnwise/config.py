@@ -84,7 +84,7 @@ class Settings:
     # about 1.04 / sqrt(2^lg_k), 0.8 % at 14) and bins of the binned AUC.
     quantile_rank_error: float = 0.001
     distinct_lg_k: int = 14
-    auc_bins: int = 10_000
+    auc_bins: int = 200
 
     # Day the scoring treats as "today" (the published tables end here);
     # None means the current date.

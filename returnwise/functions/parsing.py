@@ -11,6 +11,10 @@ DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DAY_FIRST_DATE_PADDED = r"^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s*$"
 
 
+# A decimal number, with an exponent or without; Spark's cast alone also takes "12F" and "1997d".
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def day_first_date(text: Column) -> Column:
     """Text ``d/M/yyyy`` (spaces trimmed) to DATE; any other text or an impossible date gives NULL."""
     trimmed = F.trim(text)
@@ -18,9 +22,9 @@ def day_first_date(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Text to DOUBLE; non-numeric text (and NaN/Infinity spellings) gives NULL."""
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """Text to DOUBLE; anything but a finite decimal number gives NULL."""
+    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def to_integer(text: Column) -> Column:

@@ -242,11 +242,12 @@ def split_exports(lines: DataFrame, violations: DataFrame) -> tuple[DataFrame, D
 
 
 def raise_for_files(violations: DataFrame) -> None:
-    """Raise one ContractError per failing file (the first one found), carrying all its violations."""
-    rows = violations.orderBy("export_id", "rule", "column").collect()
-    if rows:
-        first = rows[0].export_id
-        raise ContractError(f"export {first}", [r.asDict() for r in rows if r.export_id == first])
+    """Raise one ContractError per failing file, all together as a group, each with its file's violations."""
+    rule = F.struct("rule", "column", "n_bad", "example")
+    files = violations.groupBy("export_id").agg(F.sort_array(F.collect_list(rule)).alias("rules")).orderBy("export_id")
+    errors = [ContractError(f"export {f.export_id}", [r.asDict() for r in f.rules]) for f in files.toLocalIterator()]
+    if errors:
+        raise ExceptionGroup("export files break their contract", errors)
 
 
 def _contract_sqls() -> dict[str, str]:

@@ -80,14 +80,22 @@ def roc_auc_exact(scores: DataFrame, group: Sequence[str] = MODEL_GROUP) -> Data
 
 
 def roc_auc_binned(scores: DataFrame, group: Sequence[str] = MODEL_GROUP, cfg: Settings = DEFAULT) -> DataFrame:
-    """AUC from a fixed histogram of ``auc_bins`` score bins per group (bounded state).
+    """AUC from ``auc_bins`` score bins per group, cut at quantiles of the negatives' scores.
 
-    Pairs whose scores share a bin get half credit; every other pair is
-    counted exactly, so the error is at most half the share of same-bin pairs.
+    Every cut is a bin of its own, so a score that many rows share is never mixed with others.  Pairs whose
+    scores share a bin get half credit; every other pair is counted exactly, so the error is at most half the
+    share of negatives between two cuts, however close together the scores lie.
     """
-    bins = cfg.auc_bins
-    score_bin = F.least(F.floor(F.col("prob") * bins), F.lit(bins - 1)).cast("int")
-    counts = score_counts(scores, group, score_bin)
+    shares = [i / cfg.auc_bins for i in range(cfg.auc_bins + 1)]
+    cuts = (scores.groupBy(*group)
+            .agg(F.percentile_approx(F.when(F.col("label") == 0, F.col("prob")), shares, 20 * cfg.auc_bins).alias("cuts"))
+            .select(*[F.col(c).alias(f"_{c}") for c in group], F.array_distinct("cuts").alias("cuts")))
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    below = F.coalesce(F.size(F.filter("cuts", lambda cut: cut < F.col("prob"))), F.lit(0))
+    score_bin = 2 * below + F.coalesce(F.array_contains("cuts", F.col("prob")), F.lit(False)).cast("int")
+    counts = score_counts(scores.join(cuts, same), group, score_bin)
     auc = auc_from_counts(counts, group)
     return auc.select(*group, (F.col("n_pos") + F.col("n_neg")).alias("n"), F.col("auc").alias("auc_approx"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, Settings
+from returnwise.functions.medians import with_running_medians
 from returnwise.operators.maintenance import attach_plan
 
 HISTORY_COLUMNS = ("is_own_sale", "visit_no", "visit_total", "next_opened_on", "days_to_return",
@@ -55,12 +56,12 @@ def history_windows(visits: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame
     )
     step3 = step2.select(
         "*",
-        F.percentile("gap_days", F.lit(0.5)).over(running).alias("gap_median"),
         F.max("gap_days").over(running).alias("gap_max"),
         (F.col("gap_units") / F.nullif(F.col("gap_days"), F.lit(0))).alias("rate"),
     )
-    step4 = step3.withColumn("rate_median", F.percentile("rate", F.lit(0.5)).over(running))
-    return step4.drop("_prev_opened_on", "_prev_meter")
+    # The sort costs nothing after the windows; it states the order that the medians need.
+    step3 = step3.drop("_prev_opened_on", "_prev_meter").sortWithinPartitions(*scope, "subject_id", "opened_on", "visit_id")
+    return with_running_medians(step3, "visit_no", {"gap_median": "gap_days", "rate_median": "rate"})
 
 
 def derived_features(history: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:

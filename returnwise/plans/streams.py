@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from returnwise.config import DEFAULT, Settings
 from returnwise.operators import scoring
 from returnwise.plans import stages
-from returnwise.session import scratch_path
+from returnwise.session import cut_lineage, scratch_path
 from returnwise.sources.tables import REQUEST_LOG, VISIT_INTAKES, stream_table
 from returnwise.streaming import intakes as intake_streams
 from returnwise.streaming import requests as request_streams
@@ -23,16 +23,16 @@ def intake_stream_validation(spark: SparkSession, data_dir: str, cfg: Settings =
     """Validate intakes as a stream against the serving history; same result as batch validation."""
     root = scratch_path(spark, "intake-validation")
     query = intake_streams.start_validation(stream_table(spark, data_dir, VISIT_INTAKES),
-                                            stages.history(spark, data_dir, cfg), f"{root}/out", f"{root}/checkpoint",
-                                            cfg)
+                                            cut_lineage(stages.history(spark, data_dir, cfg)), f"{root}/out",
+                                            f"{root}/checkpoint", cfg)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    return intake_streams.read_output(spark, f"{root}/out")
 
 
 def intake_stream_scoring(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Score intakes as a stream, each micro-batch with the batch scorer."""
     root = scratch_path(spark, "intake-scoring")
-    history = stages.history(spark, data_dir, cfg)
+    history = cut_lineage(stages.history(spark, data_dir, cfg))  # one history for the whole run
     plans = stages.plans_table(spark, data_dir)
 
     def score_batch(batch: DataFrame) -> DataFrame:

@@ -73,6 +73,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The input is persisted for the duration of the checkpoint so the plan runs
     once (a reliable checkpoint otherwise recomputes it to write the files).
     """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return persisted.checkpoint(eager=True)

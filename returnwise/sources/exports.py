@@ -34,9 +34,6 @@ LINE_COLUMNS = tuple(HEADER_TO_COLUMN.values())
 
 # Candidate separators, in tie-break order.
 SEPARATORS = (",", ";", "\t", "|")
-# Widest record the parser keeps; later fields are ignored.
-MAX_FIELDS = 32
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
 
 
 def decode(content: Column) -> Column:
@@ -57,37 +54,40 @@ def pick_separator(header: Column) -> Column:
     return best
 
 
-def _parse_line(line: Column, sep: Column) -> Column:
-    """CSV fields of one line as a struct f0..fN of strings (empty field = NULL).
+def _parse_line(line: Column, sep: Column, width: int) -> Column:
+    """CSV fields of one line as an array of ``width`` strings (empty field = NULL).
 
     Only the branch of the line's separator is evaluated, so each line is
     parsed exactly once.
     """
+    schema = ", ".join(f"f{i} STRING" for i in range(width))
     parsed = None
     for candidate in SEPARATORS:
         options = {"sep": candidate, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-        fields = F.from_csv(line, _FIELDS_SCHEMA, options)
+        fields = F.from_csv(line, schema, options)
+        fields = F.array(*[fields[f"f{i}"] for i in range(width)])
         parsed = F.when(sep == F.lit(candidate), fields) if parsed is None else \
             parsed.when(sep == F.lit(candidate), fields)
     return parsed
 
 
-def _as_array(struct_column: str) -> Column:
-    return F.array(*[F.col(f"{struct_column}.f{i}") for i in range(MAX_FIELDS)])
-
-
 def parse_files(exports: DataFrame) -> DataFrame:
-    """One row per file: export_id, separator, header (trimmed names) and its non-empty record lines."""
+    """One row per file: export_id, separator, header (trimmed names) and its non-empty record lines.
+
+    Blank header cells stay in the header as empty names, so every name keeps the place of its column.  The widest
+    header decides how many fields are parsed.
+    """
     lines = (exports
              .select("export_id", F.split(decode(F.col("content")), r"\r?\n", -1).alias("lines"))
              .select("export_id", F.col("lines")[0].alias("header_line"),
                      F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(1))),
                               lambda x: x != F.lit("")).alias("records")))
     with_sep = lines.select("export_id", "records", "header_line", pick_separator(F.col("header_line")).alias("sep"))
-    parsed = with_sep.select("export_id", "records", "sep", _parse_line(F.col("header_line"), F.col("sep")).alias("h"))
-    return parsed.select("export_id", "records", "sep",
-                         F.filter(F.transform(_as_array("h"), lambda h: F.trim(h)), lambda h: h.isNotNull())
-                         .alias("header"))
+    separators = F.length("header_line") - F.length(F.replace("header_line", F.col("sep"), F.lit("")))
+    width = (with_sep.agg(F.max(separators)).first()[0] or 0) + 1
+    header = _parse_line(F.col("header_line"), F.col("sep"), width)
+    return with_sep.select("export_id", "records", "sep",
+                           F.transform(header, lambda h: F.coalesce(F.trim(h), F.lit(""))).alias("header"))
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -96,10 +96,11 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def parse_records(files: DataFrame) -> DataFrame:
+    width = files.agg(F.max(F.size("header"))).first()[0] or 1
     exploded = files.select("export_id", "sep", "header", F.posexplode("records").alias("pos", "line"))
     parsed = exploded.select("export_id", (F.col("pos") + 1).alias("row_no"), "header",
-                             _parse_line(F.col("line"), F.col("sep")).alias("p"))
-    return parsed.select("export_id", "row_no", "header", _as_array("p").alias("fields"))
+                             _parse_line(F.col("line"), F.col("sep"), width).alias("fields"))
+    return parsed
 
 
 def to_raw_lines(parsed: DataFrame) -> DataFrame:

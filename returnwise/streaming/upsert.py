@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +93,10 @@ class VisitsState:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(self.SCHEMA).json(f"{self.root}/commits")
-        except Exception:  # no commit written yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit written yet
 
     def _last(self):
         commits = self._commits()

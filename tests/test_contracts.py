@@ -7,9 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from returnwise.functions import parsing
 from returnwise.operators import contracts
 from returnwise.plans import contracts as jobs
 from returnwise.plans import stages
+from returnwise.sources import exports
 from returnwise.sources.exports import HEADER_TO_COLUMN
 from tests.oracle import assert_same, duck_frame
 
@@ -155,3 +157,26 @@ def test_catalog_refresh_publishes_the_catalog(spark, small_dir, odd_dir, scratc
     with pytest.raises(contracts.ContractError):
         refresh.refresh_catalog(spark, stages.raw_lines(spark, odd_dir), stages.plans_table(spark, odd_dir), scratch)
     assert refresh.current_version(spark, scratch, "catalog").inputFiles() == before
+
+
+def test_wide_files_and_blank_header_cells_keep_their_columns(spark):
+    # Made-up export files.
+    wide = ";".join(["OT", "", "Marca", *[f"Extra {i}" for i in range(32)], "VIN"]) + "\n" + ";".join(["7", "x", "KIA", *["e"] * 32, "V1"])
+    narrow = "OT,VIN\n8,V2"
+    files = spark.createDataFrame([(1, wide.encode()), (2, narrow.encode())], "export_id long, content binary")
+    rows = exports.export_ingest(files).orderBy("export_id").collect()
+    assert [(r.visit_id, r.subject_id, r.brand) for r in rows] == [("7", "V1", "KIA"), ("8", "V2", None)]
+
+
+def test_numbers_are_decimal_numbers_only(spark):
+    said = ["1997d", "12F", " 12.5 ", "1e3", ".5", "NaN", "Infinity", "", None, "0x1p3", "1e999"]
+    rows = spark.createDataFrame(list(enumerate(said)), "i int, t string").select("i", parsing.to_number(F.col("t")).alias("n"))
+    assert [r.n for r in rows.orderBy("i").collect()] == [None, None, 12.5, 1000, 0.5, None, None, None, None, None, None]
+
+
+def test_every_failing_file_has_its_own_error(spark):
+    rows = [(1, "min_rows", None, 3, None), (2, "missing_column", "VIN", 1, "VIN"), (2, "min_rows", None, 1, None)]
+    found = spark.createDataFrame(rows, "export_id long, rule string, column string, n_bad long, example string")
+    with pytest.raises(ExceptionGroup) as raised:
+        contracts.raise_for_files(found)
+    assert [len(e.violations) for e in raised.value.exceptions] == [1, 2]

@@ -49,3 +49,12 @@ def test_binned_auc_within_bound(spark, odd_dir):
     exact = {(r.model, r.variant): r.auc for r in jobs.roc_auc_exact(spark, odd_dir).collect()}
     for r in jobs.roc_auc_binned(spark, odd_dir).collect():
         assert abs(r.auc_approx - exact[(r.model, r.variant)]) <= 0.007 * exact[(r.model, r.variant)]
+
+
+@pytest.mark.parametrize("prob", ["0.5 + pow(rand(1), 2) / 1e6 + label / 4e6", "round(rand(2) * 3 + label) / 10"])
+def test_binned_auc_holds_for_close_and_tied_scores(spark, prob):
+    from pyspark.sql import functions as F
+    scores = spark.range(20_000).select(F.lit("m").alias("model"), F.lit("v").alias("variant"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    scores = scores.withColumn("prob", F.expr(prob)).cache()
+    exact, binned = evaluation.roc_auc_exact(scores).first().auc, evaluation.roc_auc_binned(scores).first().auc_approx
+    assert abs(exact - binned) <= 0.007 * exact

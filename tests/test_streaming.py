@@ -35,14 +35,14 @@ def test_stream_validation_matches_batch_across_restart(spark, odd_dir, scratch)
             os.link(f"{arrival}/part1/{name}", f"{arrival}/stream/{VISIT_INTAKES}-1-{name}")
     intake_streams.start_validation(stream_table(spark, f"{arrival}/stream", VISIT_INTAKES), history, out,
                                     checkpoint).awaitTermination()
-    first = spark.read.parquet(out).count()
+    first = intake_streams.read_output(spark, out).count()
     intakes.where(F.col("received_at") > F.lit(middle)).write.parquet(f"{arrival}/part2")
     for name in os.listdir(f"{arrival}/part2"):
         if name.endswith(".parquet"):
             os.link(f"{arrival}/part2/{name}", f"{arrival}/stream/{VISIT_INTAKES}-2-{name}")
     intake_streams.start_validation(stream_table(spark, f"{arrival}/stream", VISIT_INTAKES), history, out,
                                     checkpoint).awaitTermination()
-    result = spark.read.parquet(out)
+    result = intake_streams.read_output(spark, out)
     assert 0 < first < result.count()
     _same(result, scoring.intake_validation(spark, odd_dir), ["intake_id"])
 
@@ -77,3 +77,16 @@ def test_stream_scoring_matches_batch(spark, odd_dir):
     b = batch.select("intake_id", "error_code", "predicted_days", "call_plan.state").toPandas()
     pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True),
                                   check_dtype=False)
+
+
+def test_late_intakes_are_kept_and_late_repeats_dropped(spark, odd_dir, scratch):
+    rows = read_table(spark, odd_dir, VISIT_INTAKES).orderBy(F.desc("received_at"), "intake_id").limit(40)
+    late = rows.withColumns({"intake_id": F.col("intake_id") + 10**9, "received_at": F.expr("received_at - interval 200 days")})
+    history, folder = stages.history(spark, odd_dir), os.path.join(scratch, "late")
+    for batch in (rows, late.unionByName(rows)):
+        batch.coalesce(1).write.mode("append").parquet(folder)
+        files = stream_table(spark, odd_dir, VISIT_INTAKES).schema
+        intake_streams.start_validation(spark.readStream.schema(files).parquet(folder), history, f"{scratch}/late-out",
+                                        f"{scratch}/late-state").awaitTermination()
+    got = intake_streams.read_output(spark, f"{scratch}/late-out")
+    assert got.count() == got.select("intake_id").distinct().count() == 2 * rows.select("intake_id").distinct().count()
