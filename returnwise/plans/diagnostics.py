@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnwise.config import DEFAULT, Settings
-from returnwise.operators import diagnostics
+from returnwise.operators import diagnostics, workshop
 from returnwise.plans import stages
 
 
@@ -37,3 +37,13 @@ def approx_rhythm_quantiles(spark: SparkSession, data_dir: str, cfg: Settings =
 def approx_distinct_subjects(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Sketch-based distinct vehicles per brand and month."""
     return diagnostics.approx_distinct_subjects(stages.visits(spark, data_dir, cfg), cfg)
+
+
+def workshop_occupancy_by_day(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Vehicles standing in the workshop on each day, by work type."""
+    return workshop.workshop_occupancy_by_day(stages.visits(spark, data_dir, cfg))
+
+
+def discards_by_month(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Visits that typing errors make useless for training, by month and cause."""
+    return workshop.discards_by_month(stages.features(spark, data_dir, cfg), cfg)
