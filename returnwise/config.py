@@ -54,9 +54,8 @@ class Settings:
     boosting_step: float = 0.06
     boosting_min_leaf: int = 20
     extra_trees: int = 400
-    # Depth limit of the randomised trees (grown level by level; leaves are
-    # otherwise pure or single-row).
-    extra_max_depth: int = 12
+    # Most labelled rows that the randomised trees learn from.
+    extra_max_rows: int = 100_000
     tree_max_depth: int = 12
 
     # Contract gates.

@@ -12,17 +12,26 @@ MLlib job.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, NUMERIC_FEATURES, Settings
 from returnwise.operators import preparation
+from returnwise.operators.extra_trees import RandomTrees, fit_random_trees
+from returnwise.session import cut_lineage
+
+#: Training rows of one task: small training sets fit fastest in one, without merging node statistics.
+ROWS_PER_TASK = 50_000
+#: Fits that run side by side.
+FITS = 8
 
 
 @dataclass
@@ -81,6 +90,32 @@ def fit_preparation(train: DataFrame, numeric: tuple = NUMERIC_FEATURES,
                     categorical=tuple(categorical), line_vocabulary=line_vocabulary)
 
 
+def save_model(spark: SparkSession, prep: Prepared, model, path: str) -> None:
+    """Write a fitted model together with its preparation to a new folder."""
+    if isinstance(model, RandomTrees):
+        model.save(spark, f"{path}/model")
+    else:
+        PipelineModel([model]).save(f"{path}/model")
+    text = json.dumps({"random_trees": isinstance(model, RandomTrees), "preparation": asdict(prep)})
+    spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.text(f"{path}/preparation")
+
+
+def load_model(spark: SparkSession, path: str) -> tuple:
+    """(preparation, model) as :func:`save_model` wrote them."""
+    saved = json.loads(spark.read.text(f"{path}/preparation").first()[0])
+    if saved["random_trees"]:
+        model = RandomTrees.load(spark, f"{path}/model")
+    else:
+        model = PipelineModel.load(f"{path}/model").stages[0]
+    return Prepared(**saved["preparation"]), model
+
+
+def compact(rows: DataFrame) -> DataFrame:
+    """Materialised training rows in as few partitions as :data:`ROWS_PER_TASK` allows."""
+    rows = cut_lineage(rows)
+    return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))
+
+
 def regressor(cfg: Settings = DEFAULT) -> RandomForestRegressor:
     return RandomForestRegressor(labelCol="label", featuresCol="features", numTrees=cfg.forest_trees,
                                  minInstancesPerNode=cfg.forest_min_leaf, maxDepth=cfg.tree_max_depth,
@@ -112,16 +147,20 @@ def regression_metrics(scored: DataFrame, group: tuple = ()) -> DataFrame:
 
 def _fit_predict_regression(train: DataFrame, test: DataFrame, cfg: Settings):
     prep = fit_preparation(train)
-    model = regressor(cfg).fit(train.select(prep.features().alias("features"),
-                                            F.col("days_to_return").cast("double").alias("label")))
-    scored = model.transform(test.select("*", prep.features().alias("features"),
-                                         F.col("days_to_return").cast("double").alias("label")))
-    return prep, model, scored.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
+    model = regressor(cfg).fit(compact(train.select(prep.features().alias("features"),
+                                                    F.col("days_to_return").cast("double").alias("label"))))
+    return prep, model, return_days(prep, model, test).withColumn("label", F.col("days_to_return").cast("double"))
+
+
+def return_days(prep: Prepared, model, rows: DataFrame) -> DataFrame:
+    """``rows`` plus ``prediction``, the days to return that the model expects, at least 0."""
+    scored = model.transform(rows.select("*", prep.features().alias("features"))).drop("features")
+    return scored.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 
 def regression_cv(dataset: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Mean and population std across grouped folds of MAE, RMSE and R² of the return-days forest."""
-    with_fold = dataset.withColumn("_fold", preparation.fold_of(cfg)).cache()
+    with_fold = compact(dataset.withColumn("_fold", preparation.fold_of(cfg)))
 
     def run(k: int):
         _, _, scored = _fit_predict_regression(with_fold.where(F.col("_fold") != k),
@@ -130,7 +169,6 @@ def regression_cv(dataset: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
 
     with ThreadPoolExecutor(max_workers=cfg.n_folds) as pool:
         per_fold = list(pool.map(run, range(cfg.n_folds)))
-    with_fold.unpersist()
     spark = dataset.sparkSession
     folds = spark.createDataFrame([(k, r.mae, r.rmse, r.r2) for k, r in enumerate(per_fold)],
                                   "fold INT, mae DOUBLE, rmse DOUBLE, r2 DOUBLE")
@@ -146,7 +184,7 @@ def holdout_model(dataset: DataFrame, split: DataFrame, cfg: Settings = DEFAULT,
     train, test = marked.where(~F.col("is_test")), marked.where(F.col("is_test"))
     prep, model, scored = _fit_predict_regression(train, test, cfg)
     if save_to:
-        model.write().save(save_to)
+        save_model(dataset.sparkSession, prep, model, save_to)
     metrics = regression_metrics(scored).collect()[0]
     report = dataset.sparkSession.createDataFrame(
         [(train.count(), test.count(), metrics.mae, metrics.rmse, metrics.r2)],
@@ -162,13 +200,15 @@ def with_class_weights(dataset: DataFrame) -> DataFrame:
 def fit_classifier(name: str, train: DataFrame, cfg: Settings = DEFAULT, numeric: tuple = NUMERIC_FEATURES,
                    categorical: tuple = ("payer_type", "work_type")):
     prep = fit_preparation(train, numeric, categorical)
-    weighted = with_class_weights(train)
-    model = classifier(name, cfg).fit(weighted.select(prep.features().alias("features"),
-                                                      F.col("churn").cast("double").alias("label"), "weight"))
-    return prep, model
+    rows = compact(with_class_weights(train).select(prep.features().alias("features"),
+                                                    F.col("churn").cast("double").alias("label"), "weight"))
+    return prep, fit_random_trees(rows, cfg) if name == "ExtraTrees" else classifier(name, cfg).fit(rows)
 
 
 def churn_probability(prep: Prepared, model, rows: DataFrame) -> DataFrame:
+    """``rows`` plus ``prob``, the chance that the vehicle does not come back within the horizon."""
+    if isinstance(model, RandomTrees):
+        return rows.withColumn("prob", model.probability(prep.features()))
     scored = model.transform(rows.select("*", prep.features().alias("features")))
     return scored.withColumn("prob", vector_to_array("probability")[1]).drop("features", "rawPrediction",
                                                                              "probability", "prediction")
@@ -179,7 +219,7 @@ def out_of_fold_scores(dataset: DataFrame, models: tuple, cfg: Settings = DEFAUL
                        categorical: tuple = ("payer_type", "work_type")) -> DataFrame:
     """Long table (model, variant, fold, subject_id, visit_id, is_own_sale, label, prob): every row once per
     (model, variant), scored by the model that did not see its fold."""
-    with_fold = dataset.withColumn("fold", preparation.fold_of(cfg)).cache()
+    with_fold = compact(dataset.withColumn("fold", preparation.fold_of(cfg)))
     tasks = []
     for name in models:
         for k in range(cfg.n_folds):
@@ -202,7 +242,7 @@ def out_of_fold_scores(dataset: DataFrame, models: tuple, cfg: Settings = DEFAUL
         return scored.select(F.lit(name).alias("model"), F.lit(variant).alias("variant"), "fold", "subject_id",
                              "visit_id", "is_own_sale", F.col("churn").alias("label"), "prob")
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=FITS) as pool:
         parts = [p for p in pool.map(run, tasks) if p is not None]
     out = parts[0]
     for p in parts[1:]:

@@ -55,8 +55,8 @@ def return_days_regression_cv(spark: SparkSession, data_dir: str, cfg: Settings
 
 def return_days_holdout_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Holdout error of the serving return-days model, which is saved."""
-    from returnwise.session import scratch_path
-    dataset = stages.regression(spark, data_dir, cfg)
+    from returnwise.session import cut_lineage, scratch_path
+    dataset = cut_lineage(stages.regression(spark, data_dir, cfg))
     split = preparation.grouped_holdout_split(dataset, cfg)
     report, _, _ = _models().holdout_model(dataset, split, cfg, save_to=scratch_path(spark, "return-days-model"))
     return report
@@ -78,28 +78,6 @@ def _origin_metrics(scores: DataFrame, cfg: Settings) -> DataFrame:
         *group, "n", "positives", "auc", "pr_auc", "precision", "recall", "f1", "fp", "fn")
 
 
-def extra_trees_scores(churn: DataFrame, cfg: Settings = DEFAULT, segmented: bool = True) -> DataFrame:
-    """Out-of-fold scores of the randomised-trees candidate in the long score-table layout."""
-    from pyspark.sql import functions as F
-
-    from returnwise.operators.extra_trees import extra_trees_out_of_fold
-    keys = churn.select("subject_id", "visit_id", "is_own_sale", F.col("churn").alias("label"))
-    variants = [("global", churn)]
-    if segmented:
-        variants += [("segmented", churn.where(F.col("is_own_sale") == origin)) for origin in (1, 0)]
-    parts = []
-    for variant, rows in variants:
-        if rows.limit(1).count() == 0:
-            continue
-        scored = extra_trees_out_of_fold(rows, cfg).join(keys, ["subject_id", "visit_id"])
-        parts.append(scored.select(F.lit("ExtraTrees").alias("model"), F.lit(variant).alias("variant"), "fold",
-                                   "subject_id", "visit_id", "is_own_sale", "label", "prob"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Out-of-fold comparison of the churn classifiers, global versus one model per origin.
 
@@ -108,8 +86,7 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Setting
     """
     from returnwise.session import cut_lineage, scratch_path
     churn = stages.churn(spark, data_dir, cfg)
-    scores = _models().out_of_fold_scores(churn, ("RandomForest", "HistGradientBoosting"), cfg)
-    scores = scores.unionByName(extra_trees_scores(churn, cfg))
+    scores = _models().out_of_fold_scores(churn, cfg.classifier_order, cfg)
     path = scratch_path(spark, "oof-scores")
     scores.write.parquet(path)
     return cut_lineage(_origin_metrics(spark.read.parquet(path), cfg))
@@ -117,34 +94,35 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Setting
 
 def extra_trees_churn(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Out-of-fold churn probabilities of the extremely randomised trees candidate."""
-    from returnwise.operators.extra_trees import extra_trees_out_of_fold
-    return extra_trees_out_of_fold(stages.churn(spark, data_dir, cfg), cfg)
+    scores = _models().out_of_fold_scores(stages.churn(spark, data_dir, cfg), ("ExtraTrees",), cfg, segmented=False)
+    return scores.select("subject_id", "visit_id", "fold", "prob")
+
+
+def fit_selected_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> tuple:
+    """(name, preparation, model) of the classifier that the out-of-fold scores favour, fitted on all labelled rows."""
+    from returnwise.operators import evaluation
+    from returnwise.session import cut_lineage
+    winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
+    return winner, *_models().fit_classifier(winner, cut_lineage(stages.churn(spark, data_dir, cfg)), cfg)
 
 
 def final_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Churn risk of every catalog vehicle from the selected model refitted on all labelled rows."""
     from pyspark.sql import functions as F
 
-    from returnwise.operators import evaluation
     from returnwise.session import scratch_path
     models = _models()
-    winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
-    fitted = winner if winner in ("RandomForest", "HistGradientBoosting") else "RandomForest"
-    prep, model = models.fit_classifier(fitted, stages.churn(spark, data_dir, cfg), cfg)
-    model.write().save(scratch_path(spark, f"churn-model-{fitted}"))
+    name, prep, model = fit_selected_churn_model(spark, data_dir, cfg)
+    models.save_model(spark, prep, model, scratch_path(spark, f"churn-model-{name}"))
     scored = models.churn_probability(prep, model, stages.catalog(spark, data_dir, cfg))
-    return scored.select("subject_id", F.lit(fitted).alias("model"), F.round("prob", 4).alias("probability"),
+    return scored.select("subject_id", F.lit(name).alias("model"), F.round("prob", 4).alias("probability"),
                          (F.col("prob") >= F.lit(cfg.alert_threshold)).alias("alert"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Ten most important inputs of the final churn model."""
-    from returnwise.operators import evaluation
-    models = _models()
-    winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
-    fitted = winner if winner in ("RandomForest", "HistGradientBoosting") else "RandomForest"
-    prep, model = models.fit_classifier(fitted, stages.churn(spark, data_dir, cfg), cfg)
-    return spark.createDataFrame(models.importances(prep, model), "rank INT, feature STRING, importance DOUBLE")
+    _, prep, model = fit_selected_churn_model(spark, data_dir, cfg)
+    return spark.createDataFrame(_models().importances(prep, model), "rank INT, feature STRING, importance DOUBLE")
 
 
 ABLATION_SETS = {
@@ -161,10 +139,12 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, cfg: Settings = DEF
     from pyspark.sql import functions as F
 
     from returnwise.operators import evaluation
+    from returnwise.session import cut_lineage
     dataset = stages.churn(spark, data_dir, cfg)
     if "model_line" not in dataset.columns:
         dataset = dataset.join(stages.features(spark, data_dir, cfg).select("subject_id", "visit_id", "model_line"),
                                ["subject_id", "visit_id"])
+    dataset = cut_lineage(dataset)
     parts = []
     for name, (numeric, categorical) in ABLATION_SETS.items():
         scores = _models().out_of_fold_scores(dataset, ("RandomForest",), cfg, numeric, segmented=False,

@@ -2,8 +2,11 @@
 
 import dataclasses
 
+import numpy as np
+
 from returnwise.config import DEFAULT
 from returnwise.operators import models, preparation
+from returnwise.operators.extra_trees import grow_tree
 from returnwise.plans import learning, stages
 
 SMALL = dataclasses.replace(DEFAULT, forest_trees=10, boosting_rounds=5, tree_max_depth=5)
@@ -48,23 +51,37 @@ def test_importances_laws(spark, small_dir):
     assert abs(sum(model.featureImportances.toArray()) - 1) < 1e-9
 
 
-def test_extra_trees_scores_every_row_once_out_of_fold(spark, small_dir):
-    from returnwise.operators.extra_trees import extra_trees_out_of_fold
+def test_randomised_trees_score_every_row_once_and_alike_after_loading(spark, small_dir, scratch):
+    few = dataclasses.replace(SMALL, extra_trees=30)
     churn = stages.churn(spark, small_dir)
-    out = extra_trees_out_of_fold(churn, SMALL, trees=5, max_depth=4).toPandas()
+    out = models.out_of_fold_scores(churn, ("ExtraTrees",), few, segmented=False).toPandas()
     assert len(out) == churn.count()
     assert not out.duplicated(["subject_id", "visit_id"]).any()
     assert out["prob"].between(0, 1).all()
-    folds = {r.subject_id: r.fold for r in preparation.grouped_fold_assignment(churn, SMALL).collect()}
-    assert all(folds[s] == f for s, f in zip(out["subject_id"], out["fold"]))
-    again = extra_trees_out_of_fold(churn, SMALL, trees=5, max_depth=4).toPandas()
-    merged = out.merge(again, on=["subject_id", "visit_id"])
-    assert (abs(merged["prob_x"] - merged["prob_y"]) < 1e-12).all()
+    prep, model = models.fit_classifier("ExtraTrees", churn, few)
+    models.save_model(spark, prep, model, f"{scratch}/trees")
+    again = models.load_model(spark, f"{scratch}/trees")
+    first, second = (models.churn_probability(p, m, churn).select("prob").toPandas()["prob"] for p, m in ((prep, model), again))
+    assert sorted(first) == sorted(second)
+
+
+def test_grown_tree_keeps_leaf_size_and_separates_classes():
+    rng = np.random.default_rng(3)
+    x = rng.random((400, 4))
+    label = (x[:, 1] > 0.5).astype(float)
+    feature, threshold, left, share = grow_tree(x, label, np.ones(400), 5, rng)
+    at = np.zeros(400, int)
+    while (feature[at] >= 0).any():
+        at = np.where(feature[at] >= 0, left[at] + (x[np.arange(400), feature[at]] > threshold[at]), at)
+    assert np.bincount(at)[np.unique(at)].min() >= 5
+    assert ((share[at] >= 0.5) == (label == 1)).mean() > 0.95
+    for leaf in np.unique(at):
+        assert abs(label[at == leaf].mean() - share[leaf]) < 1e-12
 
 
 def test_training_run_writes_a_complete_report(spark, small_dir, scratch):
     from returnwise.plans import training
-    tiny = dataclasses.replace(SMALL, extra_trees=3, extra_max_depth=3, forest_trees=5, boosting_rounds=3)
+    tiny = dataclasses.replace(SMALL, extra_trees=3, forest_trees=5, boosting_rounds=3)
     report = training.run_training(spark, small_dir, scratch, tiny).toPandas()
     sections = set(report["section"])
     assert {"datasets", "baselines", "regression_cv", "regression_holdout", "classification", "selection",
