@@ -67,6 +67,9 @@ class Settings:
     churn_rate_range: tuple[float, float] = (0.05, 0.60)
     min_year: int = 1950
 
+    # Work lines extracted after this moment are the batch that the published catalog still lacks.
+    catalog_until: dt.datetime = dt.datetime(2025, 12, 1)
+
     # Scoring service.
     slow_request_ms: float = 200.0
     recent_requests: int = 1000

@@ -43,11 +43,15 @@ def most_frequent(column: str, count_column: str, priority: tuple[str, ...]) ->
     return F.min_by(value, order)
 
 
+def lines_of_visits(lines: DataFrame) -> DataFrame:
+    """The cleaned lines that count in a visit: those with both keys and both dates."""
+    return lines.where(F.col("subject_id").isNotNull() & F.col("visit_id").isNotNull()
+                       & F.col("opened_on").isNotNull() & F.col("closed_on").isNotNull())
+
+
 def consolidate_visits(lines: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Cleaned lines (see :func:`clean_lines`) to one row per (subject_id, visit_id)."""
-    keyed = (lines
-             .where(F.col("subject_id").isNotNull() & F.col("visit_id").isNotNull()
-                    & F.col("opened_on").isNotNull() & F.col("closed_on").isNotNull())
+    keyed = (lines_of_visits(lines)
              .select("subject_id", "visit_id", "line_no", "opened_on", "closed_on", "meter", "brand",
                      "model_line", "model_year", "payer_code", "payer_type", "work_type", "is_onboarding")
              .repartition(*VISIT_KEY))

@@ -12,6 +12,7 @@ before any aggregation of the history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -256,14 +257,14 @@ def call_plan(catalog: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
                          *[c for c in keep if c not in ("subject_id", "days", "basis")])
 
 
-def advisor_message(plan: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """The advisor's call instruction for each vehicle."""
-    today = F.lit(cfg.today())
+def iso(column: str) -> Column:
+    return F.date_format(F.col(column), "yyyy-MM-dd")
 
-    def iso(column: str) -> Column:
-        return F.date_format(F.col(column), "yyyy-MM-dd")
 
-    message = (F.when(F.col("state") == "programar",
+def window_message(cfg: Settings = DEFAULT) -> Column:
+    """The call instruction of a plan row, from its state and window."""
+    today = F.lit(cfg.today())
+    return (F.when(F.col("state") == "programar",
                       F.format_string("Llamar entre el %s y el %s. Faltan %d días para abrir la ventana.",
                                       iso("call_from"), iso("call_to"), F.date_diff(F.col("call_from"), today)))
                .when(F.col("state") == "llamar_ahora",
@@ -272,7 +273,38 @@ def advisor_message(plan: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
                .otherwise(F.format_string("Debió volver hacia el %s y la ventana cerró el %s: lleva %d días de "
                                           "atraso. Llamar ya.", iso("expected_return"), iso("call_to"),
                                           F.date_diff(today, F.col("call_to")))))
-    return plan.select("subject_id", "state", message.alias("message"))
+
+
+def advisor_message(plan: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """The advisor's call instruction for each vehicle."""
+    return plan.select("subject_id", "state", window_message(cfg).alias("message"))
+
+
+def with_churn_alert(plan: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """``plan`` rows (with probability and last_closed_on) plus ``alert`` and ``message``.
+
+    A vehicle that will probably not come back is called now, not when its window opens.
+    """
+    alert = F.coalesce(F.col("probability") >= F.lit(cfg.alert_threshold), F.lit(False))
+    early = (F.col("state") == "programar") & F.col("alert")
+    percent = F.format_string("Riesgo alto de fuga (%.0f%%): ", F.bround(100 * F.round("probability", 4), 0))
+    at_delivery = F.format_string("no esperar a la ventana. Dejarle agendada la próxima cita al entregarle el carro "
+                                  "(su ventana normal sería del %s al %s).", iso("call_from"), iso("call_to"))
+    since_delivery = F.format_string("llamar ahora, no esperar a que abra la ventana el %s (ventana normal: del %s al %s).",
+                                     iso("call_from"), iso("call_from"), iso("call_to"))
+    urgent = F.concat(percent, F.when(F.lit(cfg.today()) <= F.col("last_closed_on"), at_delivery).otherwise(since_delivery))
+    return plan.withColumn("alert", alert).withColumns({
+        "message": F.when(early, urgent).otherwise(window_message(cfg)),
+        "state": F.when(early, F.lit("llamar_ahora")).otherwise(F.col("state"))})
+
+
+def date_explanation() -> Column:
+    """Why the expected return is that day: the maintenance plan or the model, whichever comes first."""
+    by_plan = F.format_string("Plan de mantenimiento: %s, antes que los %.0f días que estima el modelo por su historia.",
+                              F.col("maintenance_reason"), F.bround("predicted_days", 0))
+    by_model = F.format_string("Modelo predictivo: según su historia vuelve en %.0f días, antes de que le toque el "
+                               "mantenimiento (%s).", F.bround("predicted_days", 0), F.col("maintenance_reason"))
+    return F.when(F.col("basis") == "plan", by_plan).otherwise(by_model)
 
 
 def service_summary(history: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -443,42 +475,30 @@ ADVISOR_MESSAGE_SQL = _SQL["advisor_message"]
 SERVICE_SUMMARY_SQL = _SQL["service_summary"]
 
 
-def score_intakes(validated: DataFrame, history: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
-                  predict_days=None, predict_churn=None) -> DataFrame:
+def score_intakes(validated: DataFrame, history: DataFrame, plans: DataFrame, cfg: Settings,
+                  predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Scored record per intake: error, recomputed vehicle facts, return days, churn risk and call plan.
 
-    ``predict_days`` / ``predict_churn`` map recomputed catalog rows to a
-    ``predicted_days`` / ``probability`` column (fitted models); without them
-    the own median gap (plan days when missing) stands in for the return
-    prediction and the churn risk stays empty.
+    ``predict`` adds ``predicted_days`` and ``probability`` to recomputed catalog rows (the fitted models).
     """
-    rows = recompute_with_intake(validated, history, plans, cfg)
-    if predict_days is not None:
-        rows = predict_days(rows)
-    else:
-        rows = rows.withColumn("predicted_days", F.coalesce(F.col("gap_median"), F.col("plan_days")))
-    rows = rows.withColumn("predicted_days", F.greatest(F.col("predicted_days"), F.lit(0.0)))
-    if predict_churn is not None:
-        rows = predict_churn(rows)
-    else:
-        rows = rows.withColumn("probability", F.lit(None).cast("double"))
-    rows = rows.withColumnRenamed("subject_key", "subject_id")
-    base = call_plan(rows, plans, cfg, prediction=F.col("predicted_days"), keep=tuple(rows.columns))
-    scored = base.select(
+    rows = predict(recompute_with_intake(validated, history, plans, cfg)).withColumnRenamed("subject_key", "subject_id")
+    plan = call_plan(rows, plans, cfg, prediction=F.col("predicted_days"), keep=(*rows.columns, "maintenance_reason"))
+    scored = with_churn_alert(plan, cfg).select(
         "intake_id", "subject_id",
         F.struct("model_line", F.col("model_year").cast("int").alias("model_year"), F.col("age_years").alias("age"),
                  F.col("meter").alias("last_meter"), F.col("last_opened_on").alias("last_visit"),
                  (F.col("is_own_sale") == 1).alias("own_sale"), "visit_total", "gap_median",
                  F.col("rate_median").alias("rate")).alias("found"),
-        F.round("predicted_days", 1).alias("predicted_days"),
-        F.struct(F.round("probability", 4).alias("probability"),
-                 (F.col("probability") >= F.lit(cfg.alert_threshold)).alias("alert")).alias("churn_risk"),
-        F.struct("state", F.lit(cfg.today()).alias("reference_date"), "expected_return", "call_from", "call_to",
-                 F.lit(margin_days(cfg)).cast("double").alias("margin_days"), "basis").alias("call_plan"))
-    errors = validated.where(F.col("error_code").isNotNull()).select("intake_id", "error_code", "error_reason")
+        F.round("days", 1).alias("predicted_days"),
+        F.struct(F.round("probability", 4).alias("probability"), "alert").alias("churn_risk"),
+        F.struct("state", "message", date_explanation().alias("explanation"), F.lit(cfg.today()).alias("reference_date"),
+                 "expected_return", "call_from", "call_to", F.lit(margin_days(cfg)).cast("double").alias("margin_days"),
+                 "basis").alias("call_plan"))
+    errors = validated.where(F.col("error_code").isNotNull()).select(
+        "intake_id", F.col("subject_key").alias("subject_id"), "error_code", "error_reason")
     ok = scored.select("*", F.lit(None).cast("int").alias("error_code"), F.lit(None).cast("string").alias("error_reason"))
     empty = {c: F.lit(None).cast(t) for c, t in ok.dtypes}
-    failed = errors.join(validated.select("intake_id", F.col("subject_key").alias("subject_id")), "intake_id").select(
+    failed = errors.select(
         "intake_id", "subject_id", *[empty[c].alias(c) for c in ("found", "predicted_days", "churn_risk", "call_plan")],
         "error_code", "error_reason")
     return ok.unionByName(failed)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, Settings
+from returnwise.operators.datasets import with_cutoff
 
 WORKSHOP_OCCUPANCY_SQL = """
 WITH days AS (
@@ -26,6 +27,41 @@ def workshop_occupancy_by_day(visits: DataFrame) -> DataFrame:
     return days.groupBy("day", "work_type").agg(F.count(F.lit(1)).alias("in_shop"), F.count_if(F.col("day") == F.col("opened_on")).alias("arrivals"))
 
 
+RETURN_SURVIVAL_SQL = """
+WITH stays AS (
+  SELECT work_type, next_opened_on IS NOT NULL AS back,
+         CASE WHEN next_opened_on IS NOT NULL THEN days_to_return
+              ELSE date_diff('day', closed_on, (SELECT max(opened_on) FROM visits)) END AS day
+  FROM visits),
+known AS (SELECT * FROM stays WHERE day >= 0),
+days AS (SELECT work_type, day, count(*) AS returned FROM known WHERE back GROUP BY ALL),
+risks AS (
+  SELECT *, (SELECT count(*) FROM known k WHERE k.work_type IS NOT DISTINCT FROM d.work_type AND k.day >= d.day) AS at_risk
+  FROM days d)
+SELECT work_type, day, at_risk, returned,
+       (SELECT product(1 - r.returned / r.at_risk) FROM risks r
+        WHERE r.work_type IS NOT DISTINCT FROM risks.work_type AND r.day <= risks.day) AS survival
+FROM risks
+"""
+
+
+def return_survival_curve(history: DataFrame) -> DataFrame:
+    """Share of vehicles not yet back so many days after a visit, by work type (the Kaplan-Meier estimate).
+
+    A last visit counts as away until the latest entry date of all.  Visits whose next entry, or that date, lies
+    before their close are left out.  The windows run over one row per work type and day.
+    """
+    back = F.col("next_opened_on").isNotNull()
+    day = F.when(back, F.col("days_to_return")).otherwise(F.date_diff("_cutoff", "closed_on"))
+    stays = with_cutoff(history).select("work_type", day.cast("int").alias("day"), back.alias("back")).where("day >= 0")
+    days = stays.groupBy("work_type", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("back").alias("returned"))
+    from_day = Window.partitionBy("work_type").orderBy(F.desc("day"))
+    until_day = Window.partitionBy("work_type").orderBy("day")
+    risks = days.withColumn("at_risk", F.sum("n").over(from_day)).where("returned > 0")
+    return risks.select("work_type", "day", "at_risk", "returned",
+                        F.product(1 - F.col("returned") / F.col("at_risk")).over(until_day).alias("survival"))
+
+
 def discards_by_month(features: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Visits of each month that typing errors make useless for training, by cause; null values are no error."""
     causes = {"negative_return": F.col("days_to_return") < 0, "year_after_visit": F.col("age_years") < 0,

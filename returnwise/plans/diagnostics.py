@@ -47,3 +47,8 @@ def workshop_occupancy_by_day(spark: SparkSession, data_dir: str, cfg: Settings
 def discards_by_month(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Visits that typing errors make useless for training, by month and cause."""
     return workshop.discards_by_month(stages.features(spark, data_dir, cfg), cfg)
+
+
+def return_survival_curve(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """How long vehicles stay away after a visit, by work type, with last visits as censored ones."""
+    return workshop.return_survival_curve(stages.windows(spark, data_dir, cfg))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,10 @@ from returnwise.config import DEFAULT, Settings
 from returnwise.operators import contracts
 from returnwise.operators.catalog import catalog_from_features, slim_history, write_catalog, write_slim_history
 from returnwise.operators.cleaning import clean_lines
-from returnwise.operators.consolidation import consolidate_visits
+from returnwise.operators.consolidation import consolidate_visits, lines_of_visits
 from returnwise.operators.history import visit_features
 from returnwise.plans import stages
-from returnwise.session import checkpoint_dir, cut_lineage
+from returnwise.session import cut_lineage, state_path
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,43 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, plans: DataFrame, publi
     return summary.crossJoin(cutoff)
 
 
+def catalog_of(lines: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    return catalog_from_features(visit_features(consolidate_visits(lines, cfg), plans, cfg), cfg)
+
+
+def merged_catalog(published: DataFrame, delta: DataFrame) -> DataFrame:
+    """The published catalog with the rows of ``delta`` in place of, or beside, its own."""
+    return published.join(delta.select("subject_id"), "subject_id", "left_anti").unionByName(delta)
+
+
+def update_catalog(spark: SparkSession, raw: DataFrame, plans: DataFrame, publish_root: str,
+                   cfg: Settings = DEFAULT) -> DataFrame:
+    """Fresh catalog rows of the vehicles that the newest batch touched, merged into the published catalog.
+
+    Only those vehicles' lines are consolidated.  Where nothing is published yet, the catalog of the earlier lines is
+    published first.
+    """
+    lines, is_new = clean_lines(raw, cfg), F.col("extracted_at") > F.lit(cfg.catalog_until)
+    touched = lines_of_visits(clean_lines(raw.where(is_new), cfg)).select("subject_id").distinct()
+    delta = cut_lineage(catalog_of(lines.join(touched, "subject_id", "left_semi"), plans, cfg))
+    try:
+        published = current_version(spark, publish_root, "catalog")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        before = catalog_of(clean_lines(raw.where(~is_new), cfg), plans, cfg)
+        publish_version(spark, publish_root, "catalog", lambda path: write_catalog(before, path))
+        published = current_version(spark, publish_root, "catalog")
+    publish_version(spark, publish_root, "catalog", lambda path: write_catalog(merged_catalog(published, delta), path))
+    return delta
+
+
+def touched_subject_catalog(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Catalog rows of the vehicles in the newest batch of work lines, also merged into the published catalog."""
+    return update_catalog(spark, stages.raw_lines(spark, data_dir), stages.plans_table(spark, data_dir),
+                          state_path(spark, "published", data_dir), cfg)
+
+
 REFRESH_SCHEMA = "n_subjects BIGINT, n_eligible BIGINT, data_cutoff DATE"
 
 
@@ -71,7 +109,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT)
     A failed gate publishes nothing and yields no row; the contract error,
     with every violation, is logged.
     """
-    root = f"{checkpoint_dir(spark)}/published"
+    root = state_path(spark, "published", data_dir)
     try:
         return refresh_catalog(spark, stages.raw_lines(spark, data_dir), stages.plans_table(spark, data_dir), root,
                                cfg)

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnwise.config import DEFAULT, Settings
 from returnwise.operators import scoring
+from returnwise.operators.drift import feature_drift
 from returnwise.plans import stages
+from returnwise.plans.serving import serving_models
+from returnwise.session import cut_lineage
 
 
 def intake_validation(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -48,7 +51,13 @@ def service_summary(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT)
 
 
 def intake_batch_scoring(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Validate, recompute and score a batch of intakes into call-plan records."""
-    history = stages.history(spark, data_dir, cfg)
-    validated = scoring.validate_intakes(stages.intakes(spark, data_dir), history, cfg)
-    return scoring.score_intakes(validated, history, stages.plans_table(spark, data_dir), cfg)
+    """Validate, recompute and score a batch of intakes with the saved models into call-plan records."""
+    fitted = serving_models(spark, data_dir, cfg)
+    history = cut_lineage(stages.history(spark, data_dir, cfg))
+    validated = cut_lineage(scoring.validate_intakes(stages.intakes(spark, data_dir), history, cfg))
+    return scoring.score_intakes(validated, history, stages.plans_table(spark, data_dir), fitted.cfg, fitted.predict)
+
+
+def intake_feature_drift(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """How far today's intakes differ from the churn training rows, input by input."""
+    return feature_drift(stages.churn(spark, data_dir, cfg), intake_recompute_features(spark, data_dir, cfg))

@@ -14,7 +14,7 @@ from returnwise.operators.catalog import catalog_from_features, slim_history
 from returnwise.operators.cleaning import clean_lines
 from returnwise.operators.consolidation import consolidate_visits
 from returnwise.operators.datasets import churn_dataset, label_churn, regression_dataset
-from returnwise.operators.history import visit_features
+from returnwise.operators.history import history_windows, visit_features
 from returnwise.sources.tables import (OOF_SCORES, REQUEST_LOG, SERVICE_PLANS, VISIT_INTAKES, WORK_LINES,
                                        read_table)
 
@@ -35,6 +35,11 @@ def visits(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataF
     return consolidate_visits(cleaned(spark, data_dir, cfg), cfg)
 
 
+def windows(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Visits with their history, without the features that need the maintenance plans."""
+    return history_windows(visits(spark, data_dir, cfg))
+
+
 def features(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     return visit_features(visits(spark, data_dir, cfg), plans_table(spark, data_dir), cfg)
 

@@ -1,8 +1,8 @@
 """Streaming and incremental jobs: each takes (spark, data_dir), runs the stream
 over what has arrived in the folder, and returns the sink's current content.
 
-Sinks and checkpoints live under the session's checkpoint folder; a rerun
-with the same folders resumes from the checkpoint instead of starting over.
+Sinks and checkpoints live under the session's checkpoint folder, in one place for
+each data folder: a rerun goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from returnwise.config import DEFAULT, Settings
 from returnwise.operators import scoring
 from returnwise.plans import stages
-from returnwise.session import cut_lineage, scratch_path
+from returnwise.plans.serving import serving_models
+from returnwise.session import cut_lineage, scratch_path, state_path
 from returnwise.sources.tables import REQUEST_LOG, VISIT_INTAKES, stream_table
 from returnwise.streaming import intakes as intake_streams
 from returnwise.streaming import requests as request_streams
@@ -21,7 +22,7 @@ from returnwise.streaming.upsert import incremental_visits
 
 def intake_stream_validation(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Validate intakes as a stream against the serving history; same result as batch validation."""
-    root = scratch_path(spark, "intake-validation")
+    root = state_path(spark, "intake-validation", data_dir, cfg)
     query = intake_streams.start_validation(stream_table(spark, data_dir, VISIT_INTAKES),
                                             cut_lineage(stages.history(spark, data_dir, cfg)), f"{root}/out",
                                             f"{root}/checkpoint", cfg)
@@ -31,13 +32,14 @@ def intake_stream_validation(spark: SparkSession, data_dir: str, cfg: Settings =
 
 def intake_stream_scoring(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Score intakes as a stream, each micro-batch with the batch scorer."""
-    root = scratch_path(spark, "intake-scoring")
+    root = state_path(spark, "intake-scoring", data_dir, cfg)
+    fitted = serving_models(spark, data_dir, cfg)
     history = cut_lineage(stages.history(spark, data_dir, cfg))  # one history for the whole run
     plans = stages.plans_table(spark, data_dir)
 
     def score_batch(batch: DataFrame) -> DataFrame:
-        validated = scoring.validate_intakes(batch, history, cfg)
-        return scoring.score_intakes(validated, history, plans, cfg)
+        validated = cut_lineage(scoring.validate_intakes(batch, history, cfg))
+        return scoring.score_intakes(validated, history, plans, fitted.cfg, fitted.predict)
 
     query = intake_streams.start_scoring(stream_table(spark, data_dir, VISIT_INTAKES), score_batch,
                                          f"{root}/out", f"{root}/checkpoint")
@@ -47,7 +49,7 @@ def intake_stream_scoring(spark: SparkSession, data_dir: str, cfg: Settings = DE
 
 def request_log_stream_windows(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Requests, errors and latency per route and hour from the request log stream."""
-    root = scratch_path(spark, "request-windows")
+    root = state_path(spark, "request-windows", data_dir, cfg)
     query = request_streams.start_windows(stream_table(spark, data_dir, REQUEST_LOG), f"{root}/out",
                                           f"{root}/checkpoint")
     query.awaitTermination()

@@ -7,6 +7,7 @@ and job outputs go under a folder the caller passes in.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -67,6 +68,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_path(spark: SparkSession, name: str, *belongs_to: object) -> str:
+    """The lasting folder of a job's state: the same one on every run for the same data folder and settings."""
+    key = hashlib.sha256(repr(belongs_to).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/{name}-{key}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its lineage.
 

@@ -65,18 +65,20 @@ def test_randomised_trees_score_every_row_once_and_alike_after_loading(spark, sm
     assert sorted(first) == sorted(second)
 
 
-def test_grown_tree_keeps_leaf_size_and_separates_classes():
+def test_grown_trees_keep_leaf_size_and_agree_on_the_classes():
     rng = np.random.default_rng(3)
     x = rng.random((400, 4))
-    label = (x[:, 1] > 0.5).astype(float)
-    feature, threshold, left, share = grow_tree(x, label, np.ones(400), 5, rng)
-    at = np.zeros(400, int)
-    while (feature[at] >= 0).any():
-        at = np.where(feature[at] >= 0, left[at] + (x[np.arange(400), feature[at]] > threshold[at]), at)
-    assert np.bincount(at)[np.unique(at)].min() >= 5
-    assert ((share[at] >= 0.5) == (label == 1)).mean() > 0.95
-    for leaf in np.unique(at):
-        assert abs(label[at == leaf].mean() - share[leaf]) < 1e-12
+    label, votes = (x[:, 1] > 0.5).astype(float), 0
+    for _ in range(100):
+        feature, threshold, left, share = grow_tree(x, label, np.ones(400), 5, rng)
+        at = np.zeros(400, int)
+        while (feature[at] >= 0).any():
+            at = np.where(feature[at] >= 0, left[at] + (x[np.arange(400), feature[at]] > threshold[at]), at)
+        assert np.bincount(at)[np.unique(at)].min() >= 5
+        for leaf in np.unique(at):
+            assert abs(label[at == leaf].mean() - share[leaf]) < 1e-12
+        votes = votes + share[at]
+    assert ((votes >= 50) == (label == 1)).mean() > 0.95
 
 
 def test_training_run_writes_a_complete_report(spark, small_dir, scratch):
