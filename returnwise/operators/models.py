@@ -28,7 +28,7 @@ from returnwise.operators import preparation
 from returnwise.operators.extra_trees import RandomTrees, fit_random_trees
 from returnwise.session import cut_lineage
 
-#: Training rows of one task: small training sets fit fastest in one, without merging node statistics.
+#: Most training rows of one task.
 ROWS_PER_TASK = 50_000
 #: Fits that run side by side.
 FITS = 8
@@ -110,10 +110,11 @@ def load_model(spark: SparkSession, path: str) -> tuple:
     return Prepared(**saved["preparation"]), model
 
 
-def compact(rows: DataFrame) -> DataFrame:
-    """Materialised training rows in as few partitions as :data:`ROWS_PER_TASK` allows."""
+def compact(rows: DataFrame, at_once: int = 1) -> DataFrame:
+    """Materialised training rows, in a partition for each core that one of ``at_once`` fits can have, or more."""
     rows = cut_lineage(rows)
-    return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism // at_once
+    return rows.repartition(max(1, cores, -(-rows.count() // ROWS_PER_TASK)))
 
 
 def regressor(cfg: Settings = DEFAULT) -> RandomForestRegressor:
@@ -145,10 +146,10 @@ def regression_metrics(scored: DataFrame, group: tuple = ()) -> DataFrame:
                         F.when(F.col("var") > 0, 1 - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"))
 
 
-def _fit_predict_regression(train: DataFrame, test: DataFrame, cfg: Settings):
+def _fit_predict_regression(train: DataFrame, test: DataFrame, cfg: Settings, at_once: int = 1):
     prep = fit_preparation(train)
     model = regressor(cfg).fit(compact(train.select(prep.features().alias("features"),
-                                                    F.col("days_to_return").cast("double").alias("label"))))
+                                                    F.col("days_to_return").cast("double").alias("label")), at_once))
     return prep, model, return_days(prep, model, test).withColumn("label", F.col("days_to_return").cast("double"))
 
 
@@ -160,11 +161,11 @@ def return_days(prep: Prepared, model, rows: DataFrame) -> DataFrame:
 
 def regression_cv(dataset: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Mean and population std across grouped folds of MAE, RMSE and R² of the return-days forest."""
-    with_fold = compact(dataset.withColumn("_fold", preparation.fold_of(cfg)))
+    with_fold = compact(dataset.withColumn("_fold", preparation.fold_of(cfg)), FITS)
 
     def run(k: int):
         _, _, scored = _fit_predict_regression(with_fold.where(F.col("_fold") != k),
-                                               with_fold.where(F.col("_fold") == k), cfg)
+                                               with_fold.where(F.col("_fold") == k), cfg, cfg.n_folds)
         return regression_metrics(scored).collect()[0]
 
     with ThreadPoolExecutor(max_workers=cfg.n_folds) as pool:
@@ -198,10 +199,10 @@ def with_class_weights(dataset: DataFrame) -> DataFrame:
 
 
 def fit_classifier(name: str, train: DataFrame, cfg: Settings = DEFAULT, numeric: tuple = NUMERIC_FEATURES,
-                   categorical: tuple = ("payer_type", "work_type")):
+                   categorical: tuple = ("payer_type", "work_type"), at_once: int = 1):
     prep = fit_preparation(train, numeric, categorical)
     rows = compact(with_class_weights(train).select(prep.features().alias("features"),
-                                                    F.col("churn").cast("double").alias("label"), "weight"))
+                                                    F.col("churn").cast("double").alias("label"), "weight"), at_once)
     return prep, fit_random_trees(rows, cfg) if name == "ExtraTrees" else classifier(name, cfg).fit(rows)
 
 
@@ -219,7 +220,7 @@ def out_of_fold_scores(dataset: DataFrame, models: tuple, cfg: Settings = DEFAUL
                        categorical: tuple = ("payer_type", "work_type")) -> DataFrame:
     """Long table (model, variant, fold, subject_id, visit_id, is_own_sale, label, prob): every row once per
     (model, variant), scored by the model that did not see its fold."""
-    with_fold = compact(dataset.withColumn("fold", preparation.fold_of(cfg)))
+    with_fold = compact(dataset.withColumn("fold", preparation.fold_of(cfg)), FITS)
     tasks = []
     for name in models:
         for k in range(cfg.n_folds):
@@ -237,7 +238,7 @@ def out_of_fold_scores(dataset: DataFrame, models: tuple, cfg: Settings = DEFAUL
             test = test.where(F.col("is_own_sale") == origin)
             if train.limit(1).count() == 0 or test.limit(1).count() == 0:
                 return None
-        prep, model = fit_classifier(name, train, cfg, numeric, categorical)
+        prep, model = fit_classifier(name, train, cfg, numeric, categorical, FITS)
         scored = churn_probability(prep, model, test)
         return scored.select(F.lit(name).alias("model"), F.lit(variant).alias("variant"), "fold", "subject_id",
                              "visit_id", "is_own_sale", F.col("churn").alias("label"), "prob")
