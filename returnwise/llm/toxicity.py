@@ -19,8 +19,12 @@ HASH_BITS = 20
 #: Bytes of the word beginnings that are terms of their own: they tie inflected forms together.
 HEAD_BYTES = 4
 FACTORS = 4
-#: A term counts if this share of the sample has it, three texts at least.
-LEAST_SHARE = 0.002
+#: Terms in this share of the sample are learnt together, with their interactions.
+COMMON_SHARE = 0.002
+#: Rarer ones get a weight of their own if they are telling and so many texts have them, however large the sample is.
+LEAST_TEXTS = 3
+RARE_STEPS = 200
+RARE_DECAY = 0.1
 STEPS = 400
 BATCH = 256
 RATE = 0.003
@@ -58,20 +62,24 @@ def _margin(model: dict, rows: np.ndarray, terms: np.ndarray, n: int) -> tuple[n
     return model["bias"][0] + np.bincount(rows, model["weights"][terms], n) + pairs, sums
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray) -> dict:
-    """A factorization machine on the hashed terms of each text, by Adam steps on small batches."""
+def _telling(both: np.ndarray, bad: np.ndarray, rate: float) -> np.ndarray:
+    """Which terms are in far more or fewer toxic texts than the share of these lets expect."""
+    expected = both * rate
+    return np.abs(bad - expected) > TELLING * np.sqrt(expected * (1 - rate))
+
+
+def _fit_common(texts: list[np.ndarray], labels: np.ndarray) -> dict:
+    """A factorization machine on the common terms of each text, by Adam steps on small batches."""
     rng = np.random.default_rng(7)
-    found = np.bincount(np.concatenate(texts), minlength=1 << HASH_BITS) >= max(3, LEAST_SHARE * len(texts))
+    found = np.bincount(np.concatenate(texts), minlength=1 << HASH_BITS) >= max(LEAST_TEXTS, COMMON_SHARE * len(texts))
     slot = np.where(found, np.cumsum(found) - 1, -1).astype(np.int32)
     texts = [slot[t][slot[t] >= 0] for t in texts]
     rate = (labels.sum() + 1) / (len(labels) + 2)
     marked = np.repeat(labels, [len(t) for t in texts])
     every = np.concatenate(texts)
     both, bad = np.bincount(every, minlength=found.sum()), np.bincount(every, marked, found.sum())
-    expected = both * rate
-    telling = np.abs(bad - expected) > TELLING * np.sqrt(expected * (1 - rate))
     odds = np.log((bad + rate) / (both - bad + 1 - rate) * (1 - rate) / rate)
-    model = {"bias": np.array([np.log(rate / (1 - rate))]), "weights": np.where(telling, odds / 2, 0),
+    model = {"bias": np.array([np.log(rate / (1 - rate))]), "weights": np.where(_telling(both, bad, rate), odds / 2, 0),
              "factors": rng.normal(0, 0.01, (found.sum(), FACTORS))}
     first, second = ({k: np.zeros_like(x) for k, x in model.items()} for _ in range(2))
     step = 0
@@ -94,6 +102,44 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> dict:
     return model | {"slot": slot}
 
 
+def _margins(model: dict, texts: list[np.ndarray]) -> np.ndarray:
+    out = [np.zeros(0)]
+    for at in range(0, len(texts), BATCH):
+        slots = [x[x >= 0] for x in (model["slot"][t] for t in texts[at:at + BATCH])]
+        out.append(_margin(model, np.repeat(np.arange(len(slots)), [len(x) for x in slots]), np.concatenate(slots), len(slots))[0])
+    return np.concatenate(out)
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray) -> dict:
+    """The model of the common terms, plus weights of the rare telling ones.
+
+    Rare terms explain what the common ones leave open in the texts with them.  To see that, each half of the texts
+    is judged by a model of the other half: a model finds some way to explain the texts it has learnt from.  All
+    rare weights move at once, by steps so short that the likelihood never falls.
+    """
+    model = _fit_common(texts, labels)
+    both, bad = (np.bincount(np.concatenate([np.zeros(0, np.int32), *some]), minlength=1 << HASH_BITS)
+                 for some in (texts, [t for t, y in zip(texts, labels) if y]))
+    rare = (model["slot"] < 0) & (both >= LEAST_TEXTS) & _telling(both, bad, (labels.sum() + 1) / (len(labels) + 2))
+    n = int(rare.sum())
+    if not n:
+        return model
+    margin = np.zeros(len(texts))
+    for half in (0, 1):
+        margin[half::2] = _margins(_fit_common(texts[1 - half::2], labels[1 - half::2]), texts[half::2])
+    place = np.where(rare, np.cumsum(rare) - 1, -1)
+    held = [place[t][place[t] >= 0] for t in texts]
+    sizes, terms, weights = np.array([len(x) for x in held]), np.concatenate(held), np.zeros(n)
+    rows = np.repeat(np.arange(len(texts)), sizes)
+    bend = np.bincount(terms, sizes[rows] / 4, n) + RARE_DECAY
+    for _ in range(RARE_STEPS):
+        error = labels - 1 / (1 + np.exp(-np.clip(margin + np.bincount(rows, weights[terms], len(texts)), -30, 30)))
+        weights += (np.bincount(terms, error[rows], n) - RARE_DECAY * weights) / bend
+    return {"bias": model["bias"], "weights": np.concatenate([model["weights"], weights]),
+            "factors": np.concatenate([model["factors"], np.zeros((n, FACTORS))]),
+            "slot": np.where(rare, len(model["weights"]) + place, model["slot"]).astype(np.int32)}
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict | None:
     """The model learnt from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks; None without such texts.
 

@@ -230,3 +230,14 @@ def test_toxicity_is_learnt_for_texts_not_seen(spark):
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i < 600] + [(5, None), (None, 1)], "doc_id long, toxic int")
     got = {r.doc_id: r.toxicity for r in score(docs, learn(docs, labels)).collect()}
     assert sum((got[i] >= 0.5) == bool(y) for i, _, y in rows if i >= 600) > 290 and 0 <= got[-1] == got[-2] < 0.5
+
+
+def test_toxicity_of_rare_words_is_learnt_from_a_large_sample(spark):
+    # Made up: one word stands for a common insult, the other for one in a thousandth of the labelled texts.
+    said = lambda i: " grubling " if i % 10 == 0 else " snarfoot " if i % 1000 == 1 else " "
+    rows = [(i, prose(8) + said(i) + prose(8), int(said(i) != " ")) for i in range(20_000)]
+    asked = [(-i, prose(8) + (" snarfoot " if i % 2 else " ") + prose(8)) for i in range(1, 41)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + asked, "doc_id long, text string")
+    model = learn(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    got = {r.doc_id: r.toxicity for r in score(docs.filter("doc_id < 0"), model).collect()}
+    assert all((got[-i] >= 0.5) == bool(i % 2) for i in range(1, 41))
