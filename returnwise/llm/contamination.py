@@ -41,7 +41,10 @@ def least_distance(item: str, text: str) -> int:
 
 
 class Passages:
-    """Finds the items of a benchmark in texts, each with one edit allowed for every ``CHARS_PER_EDIT`` characters."""
+    """Finds the items of a benchmark in texts, each with one edit allowed for every ``CHARS_PER_EDIT`` characters.
+
+    An item too short for an edit is sought with the blanks around it, so that it is not found inside words.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, pieces = [], defaultdict(list)
@@ -50,8 +53,10 @@ class Passages:
                 continue
             edits = len(text) // CHARS_PER_EDIT
             bounds = [len(text) * i // (edits + 1) for i in range(edits + 2)]
-            for a, b in zip(bounds, bounds[1:]):
+            for a, b in zip(bounds, bounds[1:]) if edits else ():
                 pieces[text[a:b]].append((len(self.items), a))
+            if not edits:
+                pieces[f" {text} "].append((len(self.items), -1))
             self.items.append((item_id, text, edits))
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
@@ -62,10 +67,10 @@ class Passages:
     def find(self, text: str) -> dict[int, int]:
         """The least distance of each item found in the text."""
         windows = defaultdict(list)
-        for end, (size, places) in self.pieces.iter(text) if self.items else ():
+        for end, (size, places) in self.pieces.iter(f" {text} ") if self.items else ():
             for item, at in places:
                 _, body, edits = self.items[item]
-                start = end + 1 - size - at
+                start = end - size - at
                 a, b = max(0, start - edits), start + len(body) + edits
                 if windows[item] and a <= windows[item][-1][1]:
                     windows[item][-1] = (min(a, windows[item][-1][0]), max(b, windows[item][-1][1]))
@@ -92,8 +97,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item in it: doc_id, item_id and distance, the least number of edits.
 
     Both are compared as lower-case words without ASCII marks.  An item of n characters may differ by n // 20
-    edits, so at least one of its n // 20 + 1 pieces is found as it is, and no place is missed.  Null and empty
-    texts hold nothing, items without words or id are never found, and repeated documents each give their rows.
+    edits, so at least one of its n // 20 + 1 pieces is found as it is, and no place is missed.  Items under 20
+    characters are found as whole words without edits: 'no' is in every text with that word, but not in 'know'.
+    Null and empty texts hold nothing, items without words or id are never found, and repeated documents each give their rows.
     """
     out = None
     for block in _blocks(benchmark):

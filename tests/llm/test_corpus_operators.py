@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from returnwise.llm.chat import format_conversations, formatted_digests
-from returnwise.llm.contamination import find_passages, least_distance
+from returnwise.llm.contamination import find_passages, least_distance, without_passages
 from returnwise.llm.language import Level, score_texts
 from returnwise.llm.licenses import PHRASES, scan_licenses, signature_rules
 from returnwise.llm.mixing import mix
@@ -223,6 +223,14 @@ def test_benchmark_items_are_found_with_edits_only(spark):
     assert sorted(tuple(r) for r in find_passages(rows, items).collect()) == [(0, 7, 0), (1, 7, 2)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words_only(spark):
+    said = ["I know nothing", "No!", "say no", "no no", "yes: no way, know", "a cat", "concatenate", "cat a"]
+    rows = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "no"), (2, "A cat.")], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_passages(rows, items).collect()) == [(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 0), (5, 2, 0)]
+    assert sorted(r.doc_id for r in without_passages(rows, items).collect()) == [0, 6, 7]
+
+
 def test_toxicity_is_learnt_for_texts_not_seen(spark):
     # Made up: two words stand for insults.
     rows = [(i, prose(40) + (" grubling snarfoot " if i % 5 == 0 else " ") + prose(40), int(i % 5 == 0)) for i in range(900)]
