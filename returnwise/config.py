@@ -53,10 +53,11 @@ class Settings:
     boosting_rounds: int = 300
     boosting_step: float = 0.06
     boosting_min_leaf: int = 20
+    boosting_leaves: int = 31
     extra_trees: int = 400
-    # Most labelled rows that the randomised trees learn from.
-    extra_max_rows: int = 100_000
-    tree_max_depth: int = 12
+    # Most labelled rows that a tree ensemble learns from, and most bins of an input.
+    tree_max_rows: int = 100_000
+    tree_bins: int = 255
 
     # Contract gates.
     date_shape_min_share: float = 0.90

@@ -1,36 +1,38 @@
-"""Model preparation and training with MLlib, validated by vehicle-grouped folds.
+"""Preparation and training of the return-days and churn models, validated by vehicle-grouped folds.
 
 Inputs are prepared exactly as the fitted statistics say: numeric inputs
 filled with training medians and standardised with training mean and
 population deviation, ``is_own_sale`` filled with its most frequent value,
 payer and work types one-hot encoded over the training vocabulary (unseen
 values all zeros).  The fitted statistics are a few dozen numbers; the
-per-row work is one projection to an ML vector on the executors.  Fold fits
-run concurrently from a small driver thread pool; each fit is a distributed
-MLlib job.
+per-row work is one projection to an ML vector on the executors.  A training
+side is prepared once for all models that learn from it, and fits run side by
+side from a small driver thread pool.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, NUMERIC_FEATURES, Settings
 from returnwise.operators import preparation
-from returnwise.operators.extra_trees import RandomTrees, fit_random_trees
+from returnwise.operators.boosting import fit_boosting
+from returnwise.operators.extra_trees import fit_random_trees
+from returnwise.operators.forests import fit_forest
+from returnwise.operators.trees import TreeEnsemble
 from returnwise.session import cut_lineage
 
-#: Most training rows of one task.
-ROWS_PER_TASK = 50_000
-#: Fits that run side by side.
+#: Most rows of one partition of a training table; small tables are quickest in few partitions.
+ROWS_PER_TASK = 20_000
+#: Training sides that are worked on side by side.
 FITS = 8
 
 
@@ -90,50 +92,34 @@ def fit_preparation(train: DataFrame, numeric: tuple = NUMERIC_FEATURES,
                     categorical=tuple(categorical), line_vocabulary=line_vocabulary)
 
 
-def save_model(spark: SparkSession, prep: Prepared, model, path: str) -> None:
+def save_model(spark: SparkSession, prep: Prepared, model: TreeEnsemble, path: str) -> None:
     """Write a fitted model together with its preparation to a new folder."""
-    if isinstance(model, RandomTrees):
-        model.save(spark, f"{path}/model")
-    else:
-        PipelineModel([model]).save(f"{path}/model")
-    text = json.dumps({"random_trees": isinstance(model, RandomTrees), "preparation": asdict(prep)})
+    model.save(spark, f"{path}/model")
+    text = json.dumps({"boosted": model.boosted, "preparation": asdict(prep)})
     spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.text(f"{path}/preparation")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple:
+def load_model(spark: SparkSession, path: str) -> tuple[Prepared, TreeEnsemble]:
     """(preparation, model) as :func:`save_model` wrote them."""
     saved = json.loads(spark.read.text(f"{path}/preparation").first()[0])
-    if saved["random_trees"]:
-        model = RandomTrees.load(spark, f"{path}/model")
-    else:
-        model = PipelineModel.load(f"{path}/model").stages[0]
-    return Prepared(**saved["preparation"]), model
+    return Prepared(**saved["preparation"]), TreeEnsemble.load(spark, f"{path}/model", saved["boosted"])
 
 
-def compact(rows: DataFrame, at_once: int = 1) -> DataFrame:
-    """Materialised training rows, in a partition for each core that one of ``at_once`` fits can have, or more."""
-    rows = cut_lineage(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism // at_once
-    return rows.repartition(max(1, cores, -(-rows.count() // ROWS_PER_TASK)))
+#: The candidate churn classifiers by name.
+CLASSIFIERS = {"RandomForest": fit_forest, "HistGradientBoosting": fit_boosting, "ExtraTrees": fit_random_trees}
 
 
-def regressor(cfg: Settings = DEFAULT) -> RandomForestRegressor:
-    return RandomForestRegressor(labelCol="label", featuresCol="features", numTrees=cfg.forest_trees,
-                                 minInstancesPerNode=cfg.forest_min_leaf, maxDepth=cfg.tree_max_depth,
-                                 featureSubsetStrategy="all", seed=cfg.seed)
+def classifier(name: str) -> Callable[[DataFrame, Settings], TreeEnsemble]:
+    """The function that fits a candidate; an unknown name raises."""
+    if name not in CLASSIFIERS:
+        raise ValueError(f"unknown classifier {name!r}")
+    return CLASSIFIERS[name]
 
 
-def classifier(name: str, cfg: Settings = DEFAULT):
-    """Candidate churn classifiers by name; an unknown name raises."""
-    if name == "RandomForest":
-        return RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                                      numTrees=cfg.forest_trees, minInstancesPerNode=cfg.forest_min_leaf,
-                                      maxDepth=cfg.tree_max_depth, featureSubsetStrategy="sqrt", seed=cfg.seed)
-    if name == "HistGradientBoosting":
-        return GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                             maxIter=cfg.boosting_rounds, stepSize=cfg.boosting_step,
-                             minInstancesPerNode=cfg.boosting_min_leaf, maxDepth=5, seed=cfg.seed)
-    raise ValueError(f"unknown classifier {name!r}")
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` materialised, in partitions of about ``ROWS_PER_TASK``."""
+    rows = cut_lineage(rows)
+    return cut_lineage(rows.repartition(-(-rows.count() // ROWS_PER_TASK) or 1))
 
 
 def regression_metrics(scored: DataFrame, group: tuple = ()) -> DataFrame:
@@ -146,26 +132,25 @@ def regression_metrics(scored: DataFrame, group: tuple = ()) -> DataFrame:
                         F.when(F.col("var") > 0, 1 - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"))
 
 
-def _fit_predict_regression(train: DataFrame, test: DataFrame, cfg: Settings, at_once: int = 1):
+def _fit_predict_regression(train: DataFrame, test: DataFrame, cfg: Settings):
     prep = fit_preparation(train)
-    model = regressor(cfg).fit(compact(train.select(prep.features().alias("features"),
-                                                    F.col("days_to_return").cast("double").alias("label")), at_once))
+    rows = cut_lineage(train.select(prep.features().alias("features"), F.col("days_to_return").alias("label"), F.lit(1.0).alias("weight")))
+    model = fit_forest(rows, cfg, all_inputs=True)
     return prep, model, return_days(prep, model, test).withColumn("label", F.col("days_to_return").cast("double"))
 
 
-def return_days(prep: Prepared, model, rows: DataFrame) -> DataFrame:
+def return_days(prep: Prepared, model: TreeEnsemble, rows: DataFrame) -> DataFrame:
     """``rows`` plus ``prediction``, the days to return that the model expects, at least 0."""
-    scored = model.transform(rows.select("*", prep.features().alias("features"))).drop("features")
-    return scored.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
+    return rows.withColumn("prediction", F.greatest(model.predict(prep.features()), F.lit(0.0)))
 
 
 def regression_cv(dataset: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Mean and population std across grouped folds of MAE, RMSE and R² of the return-days forest."""
-    with_fold = compact(dataset.withColumn("_fold", preparation.fold_of(cfg)), FITS)
+    with_fold = settled(dataset.withColumn("_fold", preparation.fold_of(cfg)))
 
     def run(k: int):
         _, _, scored = _fit_predict_regression(with_fold.where(F.col("_fold") != k),
-                                               with_fold.where(F.col("_fold") == k), cfg, cfg.n_folds)
+                                               with_fold.where(F.col("_fold") == k), cfg)
         return regression_metrics(scored).collect()[0]
 
     with ThreadPoolExecutor(max_workers=cfg.n_folds) as pool:
@@ -179,13 +164,11 @@ def regression_cv(dataset: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
                      *[F.stddev_pop(m).alias(f"s_{m}") for m in ("mae", "rmse", "r2")]).select(F.inline(rows))
 
 
-def holdout_model(dataset: DataFrame, split: DataFrame, cfg: Settings = DEFAULT, save_to: str | None = None):
+def holdout_model(dataset: DataFrame, split: DataFrame, cfg: Settings = DEFAULT) -> tuple[DataFrame, TreeEnsemble, Prepared]:
     """Fit on the training vehicles, measure on the held-out ones; returns (report, model, preparation)."""
     marked = dataset.join(split.select("subject_id", "visit_id", "is_test"), ["subject_id", "visit_id"])
     train, test = marked.where(~F.col("is_test")), marked.where(F.col("is_test"))
     prep, model, scored = _fit_predict_regression(train, test, cfg)
-    if save_to:
-        save_model(dataset.sparkSession, prep, model, save_to)
     metrics = regression_metrics(scored).collect()[0]
     report = dataset.sparkSession.createDataFrame(
         [(train.count(), test.count(), metrics.mae, metrics.rmse, metrics.r2)],
@@ -198,21 +181,21 @@ def with_class_weights(dataset: DataFrame) -> DataFrame:
     return dataset.join(F.broadcast(weights), "churn")
 
 
-def fit_classifier(name: str, train: DataFrame, cfg: Settings = DEFAULT, numeric: tuple = NUMERIC_FEATURES,
-                   categorical: tuple = ("payer_type", "work_type"), at_once: int = 1):
+def prepare_classifier(train: DataFrame, numeric: tuple = NUMERIC_FEATURES,
+                       categorical: tuple = ("payer_type", "work_type")) -> tuple[Prepared, DataFrame]:
+    """The preparation fitted on a training side, and its rows as features, label and balanced weight."""
     prep = fit_preparation(train, numeric, categorical)
-    rows = compact(with_class_weights(train).select(prep.features().alias("features"),
-                                                    F.col("churn").cast("double").alias("label"), "weight"), at_once)
-    return prep, fit_random_trees(rows, cfg) if name == "ExtraTrees" else classifier(name, cfg).fit(rows)
+    return prep, cut_lineage(with_class_weights(train).select(prep.features().alias("features"), F.col("churn").alias("label"), "weight"))
+
 
+def fit_classifier(name: str, train: DataFrame, cfg: Settings = DEFAULT) -> tuple[Prepared, TreeEnsemble]:
+    prep, rows = prepare_classifier(train)
+    return prep, classifier(name)(rows, cfg)
 
-def churn_probability(prep: Prepared, model, rows: DataFrame) -> DataFrame:
+
+def churn_probability(prep: Prepared, model: TreeEnsemble, rows: DataFrame) -> DataFrame:
     """``rows`` plus ``prob``, the chance that the vehicle does not come back within the horizon."""
-    if isinstance(model, RandomTrees):
-        return rows.withColumn("prob", model.probability(prep.features()))
-    scored = model.transform(rows.select("*", prep.features().alias("features")))
-    return scored.withColumn("prob", vector_to_array("probability")[1]).drop("features", "rawPrediction",
-                                                                             "probability", "prediction")
+    return rows.withColumn("prob", model.predict(prep.features()))
 
 
 def out_of_fold_scores(dataset: DataFrame, models: tuple, cfg: Settings = DEFAULT,
@@ -220,41 +203,25 @@ def out_of_fold_scores(dataset: DataFrame, models: tuple, cfg: Settings = DEFAUL
                        categorical: tuple = ("payer_type", "work_type")) -> DataFrame:
     """Long table (model, variant, fold, subject_id, visit_id, is_own_sale, label, prob): every row once per
     (model, variant), scored by the model that did not see its fold."""
-    with_fold = compact(dataset.withColumn("fold", preparation.fold_of(cfg)), FITS)
-    tasks = []
-    for name in models:
-        for k in range(cfg.n_folds):
-            tasks.append((name, "global", k, None))
-            if segmented:
-                for origin in (1, 0):
-                    tasks.append((name, "segmented", k, origin))
-
-    def run(task):
-        name, variant, k, origin = task
-        train = with_fold.where(F.col("fold") != k)
-        test = with_fold.where(F.col("fold") == k)
-        if origin is not None:
-            train = train.where(F.col("is_own_sale") == origin)
-            test = test.where(F.col("is_own_sale") == origin)
-            if train.limit(1).count() == 0 or test.limit(1).count() == 0:
-                return None
-        prep, model = fit_classifier(name, train, cfg, numeric, categorical, FITS)
-        scored = churn_probability(prep, model, test)
-        return scored.select(F.lit(name).alias("model"), F.lit(variant).alias("variant"), "fold", "subject_id",
-                             "visit_id", "is_own_sale", F.col("churn").alias("label"), "prob")
+    with_fold = settled(dataset.withColumn("fold", preparation.fold_of(cfg)))
+    sides = [(k, origin) for origin in ((None, 1, 0) if segmented else (None,)) for k in range(cfg.n_folds)]
+
+    def run(side: tuple) -> list[DataFrame]:
+        k, origin = side
+        rows = with_fold if origin is None else with_fold.where(F.col("is_own_sale") == origin)
+        train, test = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+        if train.isEmpty() or test.isEmpty():
+            return []
+        prep, learnt = prepare_classifier(train, numeric, categorical)
+        return [churn_probability(prep, classifier(name)(learnt, cfg), test).select(
+            F.lit(name).alias("model"), F.lit("global" if origin is None else "segmented").alias("variant"), "fold", "subject_id",
+            "visit_id", "is_own_sale", F.col("churn").alias("label"), "prob") for name in models]
 
     with ThreadPoolExecutor(max_workers=FITS) as pool:
-        parts = [p for p in pool.map(run, tasks) if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def importances(prep: Prepared, model, top: int = 10) -> list[tuple[int, str, float]]:
-    """(rank, input name, importance rounded to 4) of the ``top`` most important inputs; empty without importances."""
-    values = getattr(model, "featureImportances", None)
-    if values is None:
-        return []
-    pairs = sorted(zip(prep.input_names, values.toArray().tolist()), key=lambda p: (-p[1], p[0]))[:top]
+        return reduce(DataFrame.unionByName, [part for parts in pool.map(run, sides) for part in parts])
+
+
+def importances(prep: Prepared, model: TreeEnsemble, top: int = 10) -> list[tuple[int, str, float]]:
+    """(rank, input name, importance rounded to 4) of the ``top`` most important inputs."""
+    pairs = sorted(zip(prep.input_names, model.importances().tolist()), key=lambda p: (-p[1], p[0]))[:top]
     return [(i + 1, name, round(value, 4)) for i, (name, value) in enumerate(pairs)]

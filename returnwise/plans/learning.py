@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, NUMERIC_FEATURES, Settings
-from returnwise.operators import preparation
-from returnwise.plans import stages
+from returnwise.operators import evaluation, models, preparation
+from returnwise.plans import registry, stages
+from returnwise.session import cut_lineage, scratch_path
 
 
 def imputation_statistics(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -43,29 +45,20 @@ def grouped_holdout_split(spark: SparkSession, data_dir: str, cfg: Settings = DE
     return preparation.grouped_holdout_split(stages.regression(spark, data_dir, cfg), cfg)
 
 
-def _models():
-    from returnwise.operators import models
-    return models
-
-
 def return_days_regression_cv(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Grouped 5-fold cross-validation of the return-days forest."""
-    return _models().regression_cv(stages.regression(spark, data_dir, cfg), cfg)
+    return models.regression_cv(stages.regression(spark, data_dir, cfg), cfg)
 
 
 def return_days_holdout_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Holdout error of the serving return-days model, which is saved."""
-    from returnwise.session import cut_lineage, scratch_path
+    """Holdout error of the return-days model, which scoring jobs use from then on."""
     dataset = cut_lineage(stages.regression(spark, data_dir, cfg))
-    split = preparation.grouped_holdout_split(dataset, cfg)
-    report, _, _ = _models().holdout_model(dataset, split, cfg, save_to=scratch_path(spark, "return-days-model"))
+    report, model, prep = models.holdout_model(dataset, preparation.grouped_holdout_split(dataset, cfg), cfg)
+    registry.publish(spark, data_dir, cfg, registry.RETURN_DAYS, "RandomForest", prep, model, report.first().mae)
     return report
 
 
 def _origin_metrics(scores: DataFrame, cfg: Settings) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from returnwise.operators import evaluation
     labelled = scores.where(F.col("variant") == "global").withColumn("origin", F.lit("all")).unionByName(
         scores.withColumn("origin", F.when(F.col("is_own_sale") == 1, F.lit("own")).otherwise(F.lit("external"))))
     group = ("model", "variant", "origin")
@@ -84,9 +77,8 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Setting
     The long score table (model, variant, fold, vehicle, visit, origin, label,
     probability) is written under the checkpoint folder before the metrics.
     """
-    from returnwise.session import cut_lineage, scratch_path
     churn = stages.churn(spark, data_dir, cfg)
-    scores = _models().out_of_fold_scores(churn, cfg.classifier_order, cfg)
+    scores = models.out_of_fold_scores(churn, cfg.classifier_order, cfg)
     path = scratch_path(spark, "oof-scores")
     scores.write.parquet(path)
     return cut_lineage(_origin_metrics(spark.read.parquet(path), cfg))
@@ -94,35 +86,42 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str, cfg: Setting
 
 def extra_trees_churn(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Out-of-fold churn probabilities of the extremely randomised trees candidate."""
-    scores = _models().out_of_fold_scores(stages.churn(spark, data_dir, cfg), ("ExtraTrees",), cfg, segmented=False)
+    scores = models.out_of_fold_scores(stages.churn(spark, data_dir, cfg), ("ExtraTrees",), cfg, segmented=False)
+    return scores.select("subject_id", "visit_id", "fold", "prob")
+
+
+def boosted_trees_churn(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Out-of-fold churn probabilities of the histogram gradient boosting candidate."""
+    scores = models.out_of_fold_scores(stages.churn(spark, data_dir, cfg), ("HistGradientBoosting",), cfg, segmented=False)
     return scores.select("subject_id", "visit_id", "fold", "prob")
 
 
 def fit_selected_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> tuple:
-    """(name, preparation, model) of the classifier that the out-of-fold scores favour, fitted on all labelled rows."""
-    from returnwise.operators import evaluation
-    from returnwise.session import cut_lineage
-    winner = evaluation.churn_model_selection(stages.oof_scores(spark, data_dir), cfg).collect()[0].model
-    return winner, *_models().fit_classifier(winner, cut_lineage(stages.churn(spark, data_dir, cfg)), cfg)
+    """(name, preparation, model) of the classifier that ranks this data's vehicles best out of fold, fitted on all labelled rows.
+
+    Scoring jobs use it from then on.
+    """
+    churn = cut_lineage(stages.churn(spark, data_dir, cfg))
+    scores = cut_lineage(models.out_of_fold_scores(churn, cfg.classifier_order, cfg, segmented=False))
+    winner = evaluation.churn_model_selection(scores, cfg).first().model
+    prep, model = models.fit_classifier(winner, churn, cfg)
+    registry.publish(spark, data_dir, cfg, registry.CHURN, winner, prep, model)
+    return winner, prep, model
 
 
 def final_churn_model(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Churn risk of every catalog vehicle from the selected model refitted on all labelled rows."""
-    from pyspark.sql import functions as F
-
-    from returnwise.session import scratch_path
-    models = _models()
     name, prep, model = fit_selected_churn_model(spark, data_dir, cfg)
-    models.save_model(spark, prep, model, scratch_path(spark, f"churn-model-{name}"))
     scored = models.churn_probability(prep, model, stages.catalog(spark, data_dir, cfg))
     return scored.select("subject_id", F.lit(name).alias("model"), F.round("prob", 4).alias("probability"),
                          (F.col("prob") >= F.lit(cfg.alert_threshold)).alias("alert"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Ten most important inputs of the final churn model."""
-    _, prep, model = fit_selected_churn_model(spark, data_dir, cfg)
-    return spark.createDataFrame(_models().importances(prep, model), "rank INT, feature STRING, importance DOUBLE")
+    """Ten most important inputs of the final churn model; the model is fitted first where there is none yet."""
+    final = registry.newest(spark, data_dir, cfg, registry.CHURN)
+    prep, model = final.load(spark) if final else fit_selected_churn_model(spark, data_dir, cfg)[1:]
+    return spark.createDataFrame(models.importances(prep, model), "rank INT, feature STRING, importance DOUBLE")
 
 
 ABLATION_SETS = {
@@ -136,10 +135,6 @@ ABLATION_SETS = {
 
 def feature_set_ablation(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Out-of-fold AUC of the global random forest on nested feature sets."""
-    from pyspark.sql import functions as F
-
-    from returnwise.operators import evaluation
-    from returnwise.session import cut_lineage
     dataset = stages.churn(spark, data_dir, cfg)
     if "model_line" not in dataset.columns:
         dataset = dataset.join(stages.features(spark, data_dir, cfg).select("subject_id", "visit_id", "model_line"),
@@ -147,7 +142,7 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, cfg: Settings = DEF
     dataset = cut_lineage(dataset)
     parts = []
     for name, (numeric, categorical) in ABLATION_SETS.items():
-        scores = _models().out_of_fold_scores(dataset, ("RandomForest",), cfg, numeric, segmented=False,
+        scores = models.out_of_fold_scores(dataset, ("RandomForest",), cfg, numeric, segmented=False,
                                               categorical=categorical)
         auc = evaluation.roc_auc_exact(scores, ("model",))
         parts.append(auc.select(F.lit(name).alias("feature_set"),
@@ -161,7 +156,6 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, cfg: Settings = DEF
 
 def regression_baselines(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """No-learning predictions of days to return scored on the regression dataset."""
-    from returnwise.operators import evaluation
     return evaluation.regression_baselines(stages.regression(spark, data_dir, cfg))
 
 

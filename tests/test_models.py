@@ -3,13 +3,16 @@
 import dataclasses
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT
 from returnwise.operators import models, preparation
-from returnwise.operators.extra_trees import grow_tree
-from returnwise.plans import learning, stages
+from returnwise.operators import boosting, extra_trees, forests
+from returnwise.operators.trees import bin_inputs
+from returnwise.plans import learning, registry, serving, stages
 
-SMALL = dataclasses.replace(DEFAULT, forest_trees=10, boosting_rounds=5, tree_max_depth=5)
+SMALL = dataclasses.replace(DEFAULT, forest_trees=10, boosting_rounds=5)
 
 
 def test_regression_cv_laws(spark, small_dir):
@@ -48,7 +51,7 @@ def test_importances_laws(spark, small_dir):
     assert [r for r, _, _ in top] == list(range(1, len(top) + 1))
     values = [v for _, _, v in top]
     assert values == sorted(values, reverse=True)
-    assert abs(sum(model.featureImportances.toArray()) - 1) < 1e-9
+    assert abs(sum(model.importances()) - 1) < 1e-9
 
 
 def test_randomised_trees_score_every_row_once_and_alike_after_loading(spark, small_dir, scratch):
@@ -65,22 +68,105 @@ def test_randomised_trees_score_every_row_once_and_alike_after_loading(spark, sm
     assert sorted(first) == sorted(second)
 
 
+def leaves(nodes, x, tree=0):
+    """The leaf of one tree that each row reaches."""
+    feature, threshold, left = nodes[:3]
+    at = np.full(len(x), tree)
+    while (feature[at] >= 0).any():
+        at = np.where(feature[at] >= 0, left[at] + (x[np.arange(len(x)), feature[at]] > threshold[at]), at)
+    return at
+
+
 def test_grown_trees_keep_leaf_size_and_agree_on_the_classes():
     rng = np.random.default_rng(3)
     x = rng.random((400, 4))
     label, votes = (x[:, 1] > 0.5).astype(float), 0
-    for _ in range(100):
-        feature, threshold, left, share = grow_tree(x, label, np.ones(400), 5, rng)
-        at = np.zeros(400, int)
-        while (feature[at] >= 0).any():
-            at = np.where(feature[at] >= 0, left[at] + (x[np.arange(400), feature[at]] > threshold[at]), at)
+    nodes = extra_trees.grow_trees(x, label, np.ones(400), 100, 5, rng)
+    for tree in range(100):
+        at = leaves(nodes, x, tree)
         assert np.bincount(at)[np.unique(at)].min() >= 5
         for leaf in np.unique(at):
-            assert abs(label[at == leaf].mean() - share[leaf]) < 1e-12
-        votes = votes + share[at]
+            assert abs(label[at == leaf].mean() - nodes[3][leaf]) < 1e-12
+        votes = votes + nodes[3][at]
     assert ((votes >= 50) == (label == 1)).mean() > 0.95
 
 
+def test_forest_splits_equal_a_search_of_all_cuts():
+    rng = np.random.default_rng(4)
+    x, label = rng.integers(0, 12, (120, 3)).astype(float), rng.random(120)
+    weights = rng.integers(0, 3, (4, 120)).astype(float)
+    codes, borders = bin_inputs(x, 255)
+    nodes = forests.grow_trees(codes, borders, label, weights, 5, 3, rng)
+    feature, threshold, left, value, gain = nodes
+    for tree, weight in enumerate(weights):
+        members = {tree: np.flatnonzero(weight)}
+        while members:
+            node, rows = members.popitem()
+            w, y = weight[rows], label[rows]
+            spread = lambda side: w[side] @ (y[side] - np.average(y[side], weights=w[side]))**2
+            everyone = np.ones(len(rows), bool)
+            cuts = [(spread(everyone) - spread(right) - spread(~right), f, c) for f in range(3) for c in np.arange(0.5, 12)
+                    if min((right := x[rows, f] > c).sum(), (~right).sum()) >= 5]
+            assert abs(value[node] - np.average(y, weights=w)) < 1e-9
+            if feature[node] < 0:
+                assert not cuts or max(cuts)[0] < 1e-9
+            else:
+                assert abs(gain[node] - max(cuts)[0]) < 1e-9
+                right = x[rows, feature[node]] > threshold[node]
+                assert abs(spread(everyone) - spread(right) - spread(~right) - gain[node]) < 1e-9
+                members |= {left[node]: rows[~right], left[node] + 1: rows[right]}
+
+
+def test_boosting_takes_the_leaf_and_cut_that_gain_most():
+    rng = np.random.default_rng(5)
+    x, gradient, curvature = rng.integers(0, 9, (200, 3)).astype(float), rng.normal(size=200), rng.random(200) + 0.1
+    codes, borders = bin_inputs(x, 255)
+    (feature, threshold, left, value, gain), added = boosting.boost_tree(codes + 256 * np.arange(3), borders, gradient, curvature, 20, 6, 0.1)
+    score = lambda rows: gradient[rows].sum()**2 / curvature[rows].sum()
+
+    def best(rows):
+        sides = [(rows[x[rows, f] <= c], rows[x[rows, f] > c]) for f in range(3) for c in np.arange(0.5, 9)]
+        return max((score(a) + score(b) - score(rows) for a, b in sides if min(len(a), len(b)) >= 20), default=0)
+
+    waiting = {0: np.arange(200)}
+    for _ in range(int((feature >= 0).sum())):
+        node = max(waiting, key=lambda n: best(waiting[n]))
+        rows = waiting.pop(node)
+        assert feature[node] >= 0 and abs(gain[node] - best(rows)) < 1e-9
+        right = x[rows, feature[node]] > threshold[node]
+        waiting |= {left[node]: rows[~right], left[node] + 1: rows[right]}
+    assert len(waiting) == 6 or all(best(rows) <= 1e-9 for rows in waiting.values())
+    for leaf, rows in waiting.items():
+        assert np.allclose(added[rows], -0.1 * gradient[rows].sum() / curvature[rows].sum()) and np.allclose(added[rows], value[leaf])
+
+
+def test_boosting_learns_classes_and_every_model_names_its_inputs(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 3))
+    rows = spark.createDataFrame([(r.tolist(), int(r[0] * r[1] > 0), 1.0) for r in x], "x array<double>, label int, weight double")
+    rows = rows.selectExpr("x", "label", "weight").withColumn("features", array_to_vector("x"))
+    few = dataclasses.replace(SMALL, boosting_rounds=60, forest_trees=40, extra_trees=40)
+    for fit in models.CLASSIFIERS.values():
+        model = fit(rows, few)
+        right = rows.select(((model.predict(F.col("features")) >= 0.5).cast("int") == F.col("label")).cast("int").alias("right"))
+        assert right.agg(F.avg("right")).first()[0] > 0.85
+        shares = model.importances()
+        assert abs(shares.sum() - 1) < 1e-9 and shares.argmin() == 2
+
+
+def test_scoring_loads_the_models_that_training_published(spark, small_dir):
+    other = dataclasses.replace(SMALL, forest_trees=4, boosting_rounds=2, extra_trees=4, seed=7)
+    scored = learning.final_churn_model(spark, small_dir, other)
+    learning.return_days_holdout_model(spark, small_dir, other)
+    saved = registry.newest(spark, small_dir, other, registry.CHURN)
+    assert {r.model for r in scored.select("model").distinct().collect()} == {saved.name}
+    fitted = serving.serving_models(spark, small_dir, other)
+    assert registry.newest(spark, small_dir, other, registry.CHURN) == saved
+    assert fitted.cfg.call_margin_days == registry.newest(spark, small_dir, other, registry.RETURN_DAYS).mae
+    top = learning.feature_importances(spark, small_dir, other).collect()
+    assert 0 < len(top) <= 10 and [r["rank"] for r in top] == list(range(1, len(top) + 1))
+
+
 def test_training_run_writes_a_complete_report(spark, small_dir, scratch):
     from returnwise.plans import training
     tiny = dataclasses.replace(SMALL, extra_trees=3, forest_trees=5, boosting_rounds=3)

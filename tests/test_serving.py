@@ -11,7 +11,7 @@ from returnwise.operators.scoring import with_churn_alert
 from returnwise.plans import refresh, scoring, serving, stages
 from tests.oracle import assert_same
 
-SMALL = dataclasses.replace(DEFAULT, forest_trees=5, boosting_rounds=3, extra_trees=5, tree_max_depth=4)
+SMALL = dataclasses.replace(DEFAULT, forest_trees=5, boosting_rounds=3, extra_trees=5)
 
 
 def test_call_list_ranks_vehicles_that_are_due(spark, small_dir):
