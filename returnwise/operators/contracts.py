@@ -189,7 +189,7 @@ def raw_value_violations(lines: DataFrame, group: tuple[str, ...], cfg: Settings
     rows = [row("year_range", "model_year", F.col("year_n"), F.col("year_ex"), F.col("year_n") > 0),
             row("meter_negative", "meter", F.col("meter_n"), F.col("meter_ex"), F.col("meter_n") > 0)]
     for c in ("opened_on", "closed_on"):
-        share = (F.col("_rows") - F.col(f"{c}_shape_n")) / F.col("_rows")
+        share = F.try_divide(F.col("_rows") - F.col(f"{c}_shape_n"), F.col("_rows"))
         rows.append(row("date_shape", c, F.col(f"{c}_shape_n"), F.col(f"{c}_shape_ex"),
                         share < F.lit(cfg.date_shape_min_share)))
         rows.append(row("month_range", c, F.col(f"{c}_month_n"), F.col(f"{c}_month_ex"), F.col(f"{c}_month_n") > 0))
@@ -217,8 +217,13 @@ def raw_contract_check(exports: DataFrame, cfg: Settings = DEFAULT) -> DataFrame
     ``column`` is the file's header name; missing headers and too-short files
     come from the per-file frame, value rules from the parsed records.
     """
-    from returnwise.sources.exports import COLUMN_TO_HEADER, parse_files, parse_records, to_raw_lines
-    files = parse_files(exports)
+    from returnwise.sources.exports import parse_files
+    return file_violations(parse_files(exports), cfg)
+
+
+def file_violations(files: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """:func:`raw_contract_check` of files that are parsed already."""
+    from returnwise.sources.exports import COLUMN_TO_HEADER, parse_records, to_raw_lines
     required = F.array(*[F.lit(COLUMN_TO_HEADER[c]) for c in REQUIRED_RAW_COLUMNS])
     missing = files.select("export_id", F.explode(F.filter(required, lambda h: ~F.array_contains(F.col("header"), h)))
                            .alias("column")).select(
@@ -235,12 +240,6 @@ def raw_contract_check(exports: DataFrame, cfg: Settings = DEFAULT) -> DataFrame
     return missing.unionByName(short).unionByName(values)
 
 
-def split_exports(lines: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines of clean files, lines of quarantined files): a file with any violation is quarantined."""
-    bad = violations.select("export_id").distinct()
-    return lines.join(bad, "export_id", "left_anti"), lines.join(bad, "export_id", "left_semi")
-
-
 def raise_for_files(violations: DataFrame) -> None:
     """Raise one ContractError per failing file, all together as a group, each with its file's violations."""
     rule = F.struct("rule", "column", "n_bad", "example")

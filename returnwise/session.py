@@ -54,10 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        path = fallback
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or fallback
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -103,13 +103,13 @@ def parse_records(files: DataFrame) -> DataFrame:
     return parsed
 
 
-def to_raw_lines(parsed: DataFrame) -> DataFrame:
+def to_raw_lines(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map parsed fields to the engine's all-text line columns by header name."""
     columns = []
     for header, column in HEADER_TO_COLUMN.items():
         position = F.array_position(F.col("header"), F.lit(header))
         columns.append(F.when(position > 0, F.element_at(F.col("fields"), position.cast("int"))).alias(column))
-    return parsed.select("export_id", F.col("row_no").cast("int").alias("row_no"), *columns)
+    return parsed.select("export_id", F.col("row_no").cast("int").alias("row_no"), *columns, *keep)
 
 
 def export_ingest(exports: DataFrame) -> DataFrame:
@@ -117,6 +117,20 @@ def export_ingest(exports: DataFrame) -> DataFrame:
     return to_raw_lines(parse_exports(exports))
 
 
-def append_raw_lines(lines: DataFrame, path: str) -> None:
-    """Append parsed lines to the raw line table, partitioned by export file."""
-    lines.write.mode("append").partitionBy("export_id").parquet(path)
+#: Headers of the paying party's code in order of preference, and the code of lines from files without any.
+PAYER_HEADERS = ("Cód. Cliente Cargo", "Cod. Cliente Cargo", "Cliente Cargo", "Cliente")
+UNKNOWN_PAYER = "Desconocido"
+
+
+def payer_header(header: Column) -> Column:
+    """The header that names the paying party: a known one, else the leftmost that speaks of a client, else null."""
+    known = [F.when(F.array_contains(header, name), name) for name in PAYER_HEADERS]
+    return F.coalesce(*known, F.get(F.filter(header, lambda h: F.lower(h).contains("cliente")), F.lit(0)))
+
+
+def with_payer(parsed: DataFrame) -> DataFrame:
+    """Raw lines whose payer code comes from :func:`payer_header`."""
+    place = F.array_position("header", payer_header(F.col("header"))).cast("int")
+    code = F.when(place > 0, F.element_at("fields", F.when(place > 0, place).otherwise(1))).when(place.isNull(), UNKNOWN_PAYER)
+    lines = to_raw_lines(parsed.withColumn("_payer", code), keep=("_payer",))
+    return lines.withColumn("payer_code", F.col("_payer")).drop("_payer")

@@ -43,12 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream.
+    """Read a table as a file stream, whether it is one file or a folder of part files.
 
-    New files dropped next to the table (same name pattern) are picked up
+    New files dropped into the folder, or next to the file under a name that begins alike, are picked up
     as they arrive; ``max_files_per_trigger`` bounds the micro-batch size.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

@@ -1,6 +1,6 @@
 """Continuous per-route, per-hour traffic windows of the scoring service.
 
-Rows arrive at most two hours out of time order and may be redelivered.
+Rows arrive up to two hours out of time order and may be redelivered.
 Redeliveries are dropped within the watermark; hourly windows aggregate in
 update mode, and each micro-batch's updated windows are appended keyed by
 batch id and attempt, so the latest batch's version of every window is the
@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from returnwise.operators.requests import route_template
 
-LATENESS = "2 hours"
+#: A row is late when its time is at or before the watermark, so the bound lies just beyond two hours.
+LATENESS = "2 hours 1 second"
 
 
 def hourly_windows(log: DataFrame) -> DataFrame:

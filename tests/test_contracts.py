@@ -180,3 +180,9 @@ def test_every_failing_file_has_its_own_error(spark):
     with pytest.raises(ExceptionGroup) as raised:
         contracts.raise_for_files(found)
     assert [len(e.violations) for e in raised.value.exceptions] == [1, 2]
+
+
+def test_an_empty_table_fails_its_gate(spark, odd_dir):
+    with pytest.raises(contracts.ContractError) as error:
+        contracts.raw_lines_gate(stages.raw_lines(spark, odd_dir).limit(0))
+    assert [v["rule"] for v in error.value.violations] == ["min_rows"]

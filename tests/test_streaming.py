@@ -1,5 +1,6 @@
 """Streaming and incremental jobs end with the batch result, also across a restart."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -9,6 +10,7 @@ from returnwise.operators.requests import route_template
 from returnwise.plans import scoring, stages, streams, visits
 from returnwise.sources.tables import VISIT_INTAKES, read_table, stream_table
 from returnwise.streaming import intakes as intake_streams
+from returnwise.streaming import requests as request_streams
 from returnwise.streaming.upsert import VisitsState, batch_bounds
 
 
@@ -90,3 +92,15 @@ def test_late_intakes_are_kept_and_late_repeats_dropped(spark, odd_dir, scratch)
                                         f"{scratch}/late-state").awaitTermination()
     got = intake_streams.read_output(spark, f"{scratch}/late-out")
     assert got.count() == got.select("intake_id").distinct().count() == 2 * rows.select("intake_id").distinct().count()
+
+
+def test_tables_may_be_folders_and_rows_two_hours_late_count(spark, scratch):
+    # Made-up requests; the second batch brings one that is exactly two hours late, and the first one again.
+    columns = "request_id BIGINT, ts TIMESTAMP_NTZ, route STRING, method STRING, status INT, latency_ms DOUBLE, ok BOOLEAN"
+    for batch in ([(1, 12), (2, 12)], [(3, 10), (1, 12)], [(4, 13)]):
+        rows = [(i, dt.datetime(2026, 1, 1, hour), "/health", "GET", 200, 5.0, True) for i, hour in batch]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/request_log.parquet")
+        log = stream_table(spark, scratch, "request_log")
+        request_streams.start_windows(log, f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    got = {r.window_start.hour: r.requests for r in request_streams.current_windows(spark, f"{scratch}/out").collect()}
+    assert got == {10: 1, 12: 2, 13: 1}
