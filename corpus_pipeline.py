@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from returnwise.llm.contamination import without_passages
 from returnwise.llm.mixing import mix, n_words
 from returnwise.llm.near import document_id, near_duplicates
-from returnwise.llm.sharding import assign_shards
+from returnwise.llm.sharding import shards_of_sizes
 from returnwise.llm.toxicity import learn, score
 from returnwise.session import scratch_path
 
@@ -46,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The shard of each row, by doc_id, with its size in bytes."""
-    return assign_shards(docs)
+    """All rows and columns, with the ``shard`` that holds the row and its ``shard_bytes``; rows of one id stay together."""
+    keyed = docs.drop("shard", "shard_bytes").withColumn(_KEY, document_id())
+    sizes = keyed.groupBy(F.col(_KEY).alias("doc_id")).agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes"))
+    shards = shards_of_sizes(sizes).select(F.col("doc_id").alias(_KEY), "shard", "shard_bytes")
+    return keyed.join(shards, _KEY).drop(_KEY)
 
 
 STAGES = [

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
 BLOCK_ROWS = 20_000
+#: The smallest documents of a block, which are settled last.
+LEFT_OPEN = 100
 _SURE = 1e-9
 
 
@@ -78,17 +82,35 @@ def _land(units: list[list], rng: random.Random) -> None:
         u[0] = float(rng.random() < u[0])
 
 
-def _sample(units: DataFrame, last: bool) -> DataFrame:
-    """One flight over each (source, block), then the landing if these are the last."""
+def _mend(sizes: np.ndarray, taken: np.ndarray, missing: float) -> np.ndarray:
+    """``taken`` with some documents put in or out, each the one that brings the words nearest to their total."""
+    while True:
+        open_ = np.flatnonzero((taken == 0) if missing > 0 else (taken == 1))
+        left = np.abs(abs(missing) - sizes[open_])
+        if not len(open_) or left.min() >= abs(missing):
+            return taken
+        best = open_[left.argmin()]
+        missing += sizes[best] * (2 * taken[best] - 1)
+        taken[best] = 1 - taken[best]
+
+
+def _sample(units: DataFrame) -> DataFrame:
+    """One flight over each stream, large documents first.
+
+    If a source has further streams, the smallest documents stay open for the next turn.  Otherwise the last ones land, and
+    small documents make up for what that changes.
+    """
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "place"], ascending=False, ignore_index=True)  # small documents land
-        for _, part in rows.groupby("stream"):
-            held = part[["chance", "size"]].to_numpy(dtype=float).tolist()
-            rng = random.Random(int(part["stream"].iloc[0]) * 2 + last)
-            _fly(held, rng)
-            if last:
+        rows = rows.sort_values(["size", "place"], ascending=False, ignore_index=True)
+        for stream, part in rows.groupby("stream"):
+            sizes, chances = part["size"].to_numpy(float), part["chance"].to_numpy(float)
+            held = np.stack([chances, sizes], axis=1).tolist()
+            rng, alone = random.Random(int(stream)), part["streams"].iloc[0] == 1
+            _fly(held if alone else held[:-LEFT_OPEN], rng)
+            if alone:
                 _land(held, rng)
-            rows.loc[part.index, "chance"] = [u[0] for u in held]
+            settled = np.array([u[0] for u in held])
+            rows.loc[part.index, "chance"] = _mend(sizes, settled, chances @ sizes - settled @ sizes) if alone else settled
         return rows
 
     return units.groupBy("task").applyInPandas(settle, units.schema)
@@ -99,9 +121,14 @@ def mix(units: DataFrame) -> DataFrame:
 
     ``units`` has source, size (words, not null) and ``place``, a hash that orders rows alike in every run; rows
     equal in all columns may swap their copies.  A source takes its rows whole as often as they fit into the
-    target; the rest is a sample whose words and documents match the expected totals, but for two rows at most.
-    A source without words has target 0 and takes nothing; an empty table gives no rows.
+    target; the rest is a sample whose words match the rest of the target as nearly as small documents allow.
+    A source without words has target 0 and takes nothing; an empty table gives no rows.  Columns of ``units`` that
+    are named like an added one are replaced.
     """
+    added = ("source_size", "target", "copies")
+    kept = [c for c in units.columns if c not in added]
+    names = {c: c if c in ("source", "size", "place") else f"unit_{i}" for i, c in enumerate(kept)}
+    units = units.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()])
     sources = source_targets(units)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     streams = F.ceil(F.col("rows") / BLOCK_ROWS)
@@ -111,25 +138,20 @@ def mix(units: DataFrame) -> DataFrame:
     part = F.col("ratio") - whole
     rows = rows.select("*", whole.alias("whole"), F.when(part > _SURE, part).otherwise(0.0).alias("chance"))
     tasks = max(1, units.sparkSession.sparkContext.defaultParallelism)
-    done, first = [], True
+    done = [rows.filter("chance = 0")]
+    rows = rows.filter("chance > 0")
     while True:
         # A source's block is a stream; small sources share tasks, and each block of a large one has its own.
         stream = F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.pmod("place", "streams"))
         task = F.when(F.col("streams") > 1, stream).otherwise(F.pmod(stream, F.lit(tasks)))
-        rows = rows.withColumns({"stream": stream, "task": task})
-        more = rows.filter("streams > 1")
-        if first or not more.isEmpty():
-            rows = cut_lineage(_sample(rows, False))
-        open_rows = rows.filter("chance > 0 and chance < 1")
-        done.append(rows.filter("chance = 0 or chance = 1"))
-        if more.isEmpty():
-            done.append(_sample(open_rows, True))
+        rows = cut_lineage(_sample(rows.withColumns({"stream": stream, "task": task}))).drop("stream", "task")
+        settled = "streams = 1 or chance = 0 or chance = 1"
+        done.append(rows.filter(settled))
+        rows = rows.filter(f"not ({settled})").withColumn("streams", F.ceil(F.col("streams") * (LEFT_OPEN + 2) / BLOCK_ROWS))
+        if rows.isEmpty():
             break
-        rows, first = cut_lineage(open_rows.withColumn("streams", F.ceil(F.col("streams") * 2 / BLOCK_ROWS))), False
-    out = done[0]
-    for x in done[1:]:
-        out = out.unionByName(x)
-    return out.withColumn("copies", (F.col("whole") + F.col("chance")).cast("int")).select(*units.columns, "source_size", "target", "copies")
+    out = reduce(DataFrame.unionByName, done).withColumn("copies", (F.col("whole") + F.col("chance")).cast("int"))
+    return out.select(*[F.col(name).alias(c) for c, name in names.items()], *added)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,13 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     bytes, null ids hash like any value, and rows that repeat an id are told apart by row once the id's own bits
     are used up.  An empty table gives no rows; a table within the limit is one shard, named by no bits.
     """
-    rows = cut_lineage(docs.select(F.col("doc_id").alias("id"),
-                                   F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                                   F.monotonically_increasing_id().alias("row"), F.lit("").alias("path")))
+    return shards_of_sizes(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes")), limit)
+
+
+def shards_of_sizes(sizes: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+    """:func:`assign_shards` for documents of known size (doc_id, n_bytes)."""
+    rows = cut_lineage(sizes.select(F.col("doc_id").alias("id"), F.col("n_bytes").cast("long").alias("n_bytes"),
+                                    F.monotonically_increasing_id().alias("row"), F.lit("").alias("path")))
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     bits = max(1, math.ceil(math.log2(max(1, total / limit)))) + SPARE_BITS
     parts, turn = [], 0

@@ -36,6 +36,14 @@ def test_no_benchmark_means_nothing_to_drop(spark):
     assert contamination.without_passages(rows, none).count() == rows.count() and contamination.find_passages(rows, none).isEmpty()
 
 
-def test_the_pipeline_ends_in_shards(spark, small_dir):
+def test_the_pipeline_ends_in_shards_that_keep_every_column(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    texts = {r.doc_id: tuple(r) for r in docs.collect()}
     out = corpus_pipeline.run(spark, small_dir)
-    assert 0 < out.count() and set(out.columns) == {"doc_id", "n_bytes", "shard", "shard_bytes"}
+    assert out.columns == [*docs.columns, "shard", "shard_bytes"]
+    held = {}
+    for r in out.collect():
+        assert tuple(r)[:-2] == texts[r.doc_id]
+        shard = held.setdefault(r.shard, [r.shard_bytes, 0])
+        shard[1] += len((r.text or "").encode())
+    assert held and all(said == is_ for said, is_ in held.values())
