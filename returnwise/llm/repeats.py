@@ -85,6 +85,29 @@ def _firsts(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, docs: np.ndar
     return first, stands
 
 
+def _by_first_bytes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The positions ``at`` in the order of the ``LEAST`` bytes from each: sorted by eight bytes, then only ties by further ones."""
+    at = at[np.argsort(words[at])]
+    new = np.diff(words[at], prepend=np.uint64(0)) != 0
+    new[:1] = True
+    known = 8
+    while known < LEAST:
+        tied = ~new
+        tied[:-1] |= tied[1:]
+        places = np.flatnonzero(tied)
+        if not len(places):
+            break
+        # One number holds a tie's place among the ties and as many further bytes as fit.
+        group = np.cumsum(new[places]).astype(np.uint64)
+        more = min((64 - int(group[-1]).bit_length()) // 8, LEAST - known)
+        key = group << np.uint64(8 * more) | words[at[places] + known] >> np.uint64(64 - 8 * more)
+        order = np.argsort(key)
+        at[places], key = at[places[order]], key[order]
+        new[places] = np.diff(key, prepend=np.uint64(0)) != 0
+        known += more
+    return at
+
+
 def suffix_order(text: np.ndarray, words: np.ndarray) -> np.ndarray:
     """All suffixes in the order of their first ``LEAST`` bytes, by two-stage sorting.
 
@@ -97,7 +120,7 @@ def suffix_order(text: np.ndarray, words: np.ndarray) -> np.ndarray:
     following = np.minimum.accumulate(place[::-1])[::-1]
     smaller = change[following] > 0
     direct = np.flatnonzero(smaller)
-    direct = direct[np.lexsort([words[direct + k] for k in (LEAST - 8, 40, 32, 24, 16, 8, 0)])]
+    direct = _by_first_bytes(words, direct)
     first = np.searchsorted(text[direct], np.arange(257))
     queues: list[list[np.ndarray]] = [[] for _ in range(256)]
     queues[text[-1]].append(np.array([n - 1]))
@@ -132,11 +155,11 @@ def smallest_documents(text: np.ndarray, windows: np.ndarray, docs: np.ndarray)
     owner[windows] = np.arange(len(windows))
     order = suffix_order(text, words)
     order = order[owner[order] >= 0]
-    new = np.zeros(len(order), bool)
-    new[:1] = True
+    new = np.ones(len(order), bool)
+    alike = np.arange(1, len(order))
     for k in (0, 8, 16, 24, 32, 40, LEAST - 8):
-        at = words[order + k]
-        new[1:] |= at[1:] != at[:-1]
+        alike = alike[words[order[alike] + k] == words[order[alike - 1] + k]]
+    new[alike] = False
     least = np.minimum.reduceat(docs[owner[order]], np.flatnonzero(new)) if len(order) else docs
     out = np.empty(len(windows), np.int64)
     out[owner[order]] = least[np.cumsum(new) - 1] if len(order) else 0
