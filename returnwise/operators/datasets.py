@@ -24,8 +24,9 @@ def data_cutoff(visits: DataFrame) -> DataFrame:
                       F.count_distinct("subject_id").alias("n_subjects"))
 
 
-def with_cutoff(features: DataFrame) -> DataFrame:
-    cutoff = features.agg(F.max("opened_on").alias("_cutoff"))
+def with_cutoff(features: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """``features`` plus ``_cutoff``, the latest entry date of them or of ``dates``, a cheaper table with the same visits."""
+    cutoff = (features if dates is None else dates).agg(F.max("opened_on").alias("_cutoff"))
     return features.crossJoin(F.broadcast(cutoff))
 
 
@@ -42,11 +43,11 @@ def churn_columns(horizon: int, cutoff: Column | None = None) -> tuple[Column, C
     return days_since_close, churn, censored
 
 
-def label_churn(features: DataFrame, cfg: Settings = DEFAULT, horizon: int | None = None) -> DataFrame:
+def label_churn(features: DataFrame, cfg: Settings = DEFAULT, horizon: int | None = None, dates: DataFrame | None = None) -> DataFrame:
     """Features plus ``days_since_close``, ``churn`` and ``censored``."""
     horizon = cfg.churn_horizon_days if horizon is None else horizon
     days_since_close, churn, censored = churn_columns(horizon)
-    labelled = with_cutoff(features).select(
+    labelled = with_cutoff(features, dates).select(
         "*", days_since_close.alias("days_since_close"), churn.alias("churn"), censored.alias("censored"))
     return labelled.drop("_cutoff")
 

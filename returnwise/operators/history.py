@@ -29,9 +29,12 @@ def subject_window(scope: tuple[str, ...] = ()):
     return Window.partitionBy(*scope, "subject_id").orderBy("opened_on", "visit_id")
 
 
-def history_windows(visits: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+def history_windows(visits: DataFrame, scope: tuple[str, ...] = (), medians: bool = True) -> DataFrame:
     """Visits plus the history columns (one row per visit).
 
+    The running medians are the only columns that Spark's own functions don't give; without ``medians``, they are
+    left out and no row passes through Python.
+
     ``scope`` names extra columns that separate independent histories of the
     same vehicle (e.g. one what-if history per intake).
     """
@@ -59,13 +62,19 @@ def history_windows(visits: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame
         F.max("gap_days").over(running).alias("gap_max"),
         (F.col("gap_units") / F.nullif(F.col("gap_days"), F.lit(0))).alias("rate"),
     )
+    step3 = step3.drop("_prev_opened_on", "_prev_meter")
+    if not medians:
+        return step3
     # The sort costs nothing after the windows; it states the order that the medians need.
-    step3 = step3.drop("_prev_opened_on", "_prev_meter").sortWithinPartitions(*scope, "subject_id", "opened_on", "visit_id")
+    step3 = step3.sortWithinPartitions(*scope, "subject_id", "opened_on", "visit_id")
     return with_running_medians(step3, "visit_no", {"gap_median": "gap_days", "rate_median": "rate"})
 
 
 def derived_features(history: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """History plus age, stay, month, distance-cycle and plan features."""
+    """History plus age, stay, month, distance-cycle and plan features; those that need a median only if it is there."""
+    if "rate_median" not in history.columns:
+        without = derived_features(history.withColumn("rate_median", F.lit(None).cast("double")), plans, cfg)
+        return without.drop("rate_median", "days_to_10k", "plan_days")
     with_plan = attach_plan(history, plans, cfg)
     rate_median = F.col("rate_median")
     has_rate = rate_median.isNotNull() & (rate_median != 0)
@@ -87,9 +96,9 @@ def derived_features(history: DataFrame, plans: DataFrame, cfg: Settings = DEFAU
 
 
 def visit_features(visits: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
-                   scope: tuple[str, ...] = ()) -> DataFrame:
+                   scope: tuple[str, ...] = (), medians: bool = True) -> DataFrame:
     """Visits with every history and derived column: the frame all datasets start from."""
-    return derived_features(history_windows(visits, scope), plans, cfg)
+    return derived_features(history_windows(visits, scope, medians), plans, cfg)
 
 
 # Reference SQL (DuckDB): every visit with its history and derived columns.

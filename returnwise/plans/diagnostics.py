@@ -11,27 +11,27 @@ from returnwise.plans import stages
 
 def own_sale_first_return(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """How dealer-sold vehicles come back for their first visit after delivery."""
-    return diagnostics.own_sale_first_return(stages.features(spark, data_dir, cfg), cfg)
+    return diagnostics.own_sale_first_return(stages.features(spark, data_dir, cfg, medians=False), cfg)
 
 
 def return_rhythm_by_origin(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """How often vehicles with history come back, per origin."""
-    return diagnostics.return_rhythm_by_origin(stages.features(spark, data_dir, cfg), cfg)
+    return diagnostics.return_rhythm_by_origin(stages.features(spark, data_dir, cfg, medians=False), cfg)
 
 
 def coverage_by_origin(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Single-visit vehicles per origin."""
-    return diagnostics.coverage_by_origin(stages.features(spark, data_dir, cfg))
+    return diagnostics.coverage_by_origin(stages.features(spark, data_dir, cfg, medians=False))
 
 
 def stay_days_summary(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Days in the workshop per visit."""
-    return diagnostics.stay_days_summary(stages.features(spark, data_dir, cfg))
+    return diagnostics.stay_days_summary(stages.features(spark, data_dir, cfg, medians=False))
 
 
 def approx_rhythm_quantiles(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Sketch-based return-interval percentiles per origin and model year."""
-    return diagnostics.approx_rhythm_quantiles(stages.features(spark, data_dir, cfg), cfg)
+    return diagnostics.approx_rhythm_quantiles(stages.features(spark, data_dir, cfg, medians=False), cfg)
 
 
 def approx_distinct_subjects(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -46,7 +46,7 @@ def workshop_occupancy_by_day(spark: SparkSession, data_dir: str, cfg: Settings
 
 def discards_by_month(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Visits that typing errors make useless for training, by month and cause."""
-    return workshop.discards_by_month(stages.features(spark, data_dir, cfg), cfg)
+    return workshop.discards_by_month(stages.features(spark, data_dir, cfg, medians=False), cfg)
 
 
 def return_survival_curve(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:

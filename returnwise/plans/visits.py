@@ -58,7 +58,7 @@ def data_cutoff(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) ->
 
 def churn_labels(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Churn label and censoring flag of every visit."""
-    return stages.labelled(spark, data_dir, cfg).select(
+    return stages.labelled(spark, data_dir, cfg, medians=False).select(
         "subject_id", "visit_id", "days_to_return", "days_since_close", "churn", "censored")
 
 
@@ -74,9 +74,9 @@ def churn_dataset(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -
 
 def dataset_funnel(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Visits surviving each regression filter."""
-    return datasets.dataset_funnel(stages.features(spark, data_dir, cfg), cfg)
+    return datasets.dataset_funnel(stages.features(spark, data_dir, cfg, medians=False), cfg)
 
 
 def churn_horizon_sensitivity(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Churn dataset size and rate per horizon."""
-    return datasets.churn_horizon_sensitivity(stages.features(spark, data_dir, cfg), cfg)
+    return datasets.churn_horizon_sensitivity(stages.features(spark, data_dir, cfg, medians=False), cfg)

@@ -49,3 +49,9 @@ def test_approx_distinct_subjects_error(spark, odd_dir):
     assert (merged["n_visits"] == merged["n"]).all()
     bad = merged[abs(merged["approx_subjects"] - merged["d"]) > 0.05 * merged["d"]]
     assert bad.empty, bad.to_string()
+
+
+def test_reports_without_medians_stay_inside_spark(spark, odd_dir):
+    for job in (jobs.coverage_by_origin, jobs.stay_days_summary, jobs.return_rhythm_by_origin):
+        plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" not in plan
