@@ -59,6 +59,9 @@ class Settings:
     tree_max_rows: int = 100_000
     tree_bins: int = 255
 
+    # Most visits of one vehicle that a task holds; longer histories are cut into pieces of this size.
+    history_piece: int = 500_000
+
     # Contract gates.
     date_shape_min_share: float = 0.90
     min_raw_rows: int = 20

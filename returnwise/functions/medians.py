@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush, heappushpop
 
 import pyarrow as pa
@@ -11,10 +11,14 @@ from pyspark.sql import types as T
 
 
 class RunningMedian:
-    """The median of all values so far; nulls are skipped, and two middle values count half each."""
+    """The median of all values so far; nulls are skipped, and two middle values count half each.
 
-    def __init__(self):
-        self.low, self.high = [], []  # the lower half is negated, its largest value first
+    ``known`` are values seen before, in ascending order.
+    """
+
+    def __init__(self, known: Sequence[float] = ()):
+        half = (len(known) + 1) // 2
+        self.low, self.high = [-x for x in reversed(known[:half])], list(known[half:])  # the lower half is negated, its largest value first
 
     def add(self, value: float | None) -> float | None:
         if value is not None:

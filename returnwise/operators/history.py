@@ -12,24 +12,51 @@ usage rate depends on the rate and adds a second Window node, not a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, Settings
 from returnwise.functions.medians import with_running_medians
+from returnwise.operators.long_histories import long_histories
 from returnwise.operators.maintenance import attach_plan
+from returnwise.session import cut_lineage
 
 HISTORY_COLUMNS = ("is_own_sale", "visit_no", "visit_total", "next_opened_on", "days_to_return",
                    "gap_days", "gap_units", "gap_median", "gap_max", "rate", "rate_median")
 DERIVED_COLUMNS = ("age_years", "stay_days", "open_month", "days_to_10k", "plan_days",
                    "gap_cycles", "meter_cycles")
+#: Running medians, and the columns that they are taken of.
+MEDIANS = {"gap_median": "gap_days", "rate_median": "rate"}
 
 
 def subject_window(scope: tuple[str, ...] = ()):
     return Window.partitionBy(*scope, "subject_id").orderBy("opened_on", "visit_id")
 
 
-def history_windows(visits: DataFrame, scope: tuple[str, ...] = (), medians: bool = True) -> DataFrame:
+def with_gaps(visits: DataFrame, ordered: WindowSpec) -> DataFrame:
+    """Visits plus what their neighbours in the window ``ordered`` tell: next entry, gaps, usage rate and largest gap so far."""
+    neighbours = visits.select(
+        "*",
+        F.lead("opened_on").over(ordered).alias("next_opened_on"),
+        F.lag("opened_on").over(ordered).alias("_prev_opened_on"),
+        F.lag("meter").over(ordered).alias("_prev_meter"),
+    )
+    units = F.col("meter") - F.col("_prev_meter")
+    gaps = neighbours.select(
+        "*",
+        F.date_diff("next_opened_on", "closed_on").alias("days_to_return"),
+        F.date_diff("opened_on", "_prev_opened_on").alias("gap_days"),
+        F.when(units >= 0, units).alias("gap_units"),
+    )
+    return gaps.select(
+        "*",
+        F.max("gap_days").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("gap_max"),
+        (F.col("gap_units") / F.nullif(F.col("gap_days"), F.lit(0))).alias("rate"),
+    ).drop("_prev_opened_on", "_prev_meter")
+
+
+def history_windows(visits: DataFrame, scope: tuple[str, ...] = (), medians: bool = True,
+                    piece: int = DEFAULT.history_piece) -> DataFrame:
     """Visits plus the history columns (one row per visit).
 
     The running medians are the only columns that Spark's own functions don't give; without ``medians``, they are
@@ -37,37 +64,35 @@ def history_windows(visits: DataFrame, scope: tuple[str, ...] = (), medians: boo
 
     ``scope`` names extra columns that separate independent histories of the
     same vehicle (e.g. one what-if history per intake).
+
+    A count by vehicle comes first: histories of more than ``piece`` visits are cut into pieces of that size, so that no
+    task holds a whole one (:mod:`returnwise.operators.long_histories`).
     """
+    key = [*scope, "subject_id"]
+    long = visits.groupBy(*key).agg(F.count(F.lit(1)).alias("visit_total")).where(F.col("visit_total") > piece)
+    if long.isEmpty():
+        return _whole_histories(visits, scope, medians)
+    visits, long = cut_lineage(visits), cut_lineage(long)
+    rest = visits.join(long, key, "left_anti").select(visits.columns)
+    return _whole_histories(rest, scope, medians).unionByName(long_histories(visits, long, with_gaps, MEDIANS if medians else {}, piece))
+
+
+def _whole_histories(visits: DataFrame, scope: tuple[str, ...], medians: bool) -> DataFrame:
+    """The history columns where every history fits one task."""
     ordered = subject_window(scope)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    step1 = visits.select(
+    placed = visits.select(
         "*",
         F.first("is_onboarding").over(whole).cast("int").alias("is_own_sale"),
         F.row_number().over(ordered).alias("visit_no"),
         F.count(F.lit(1)).over(whole).alias("visit_total"),
-        F.lead("opened_on").over(ordered).alias("next_opened_on"),
-        F.lag("opened_on").over(ordered).alias("_prev_opened_on"),
-        F.lag("meter").over(ordered).alias("_prev_meter"),
-    )
-    units = F.col("meter") - F.col("_prev_meter")
-    step2 = step1.select(
-        "*",
-        F.date_diff("next_opened_on", "closed_on").alias("days_to_return"),
-        F.date_diff("opened_on", "_prev_opened_on").alias("gap_days"),
-        F.when(units >= 0, units).alias("gap_units"),
-    )
-    step3 = step2.select(
-        "*",
-        F.max("gap_days").over(running).alias("gap_max"),
-        (F.col("gap_units") / F.nullif(F.col("gap_days"), F.lit(0))).alias("rate"),
     )
-    step3 = step3.drop("_prev_opened_on", "_prev_meter")
+    history = with_gaps(placed, ordered)
     if not medians:
-        return step3
+        return history
     # The sort costs nothing after the windows; it states the order that the medians need.
-    step3 = step3.sortWithinPartitions(*scope, "subject_id", "opened_on", "visit_id")
-    return with_running_medians(step3, "visit_no", {"gap_median": "gap_days", "rate_median": "rate"})
+    history = history.sortWithinPartitions(*scope, "subject_id", "opened_on", "visit_id")
+    return with_running_medians(history, "visit_no", MEDIANS)
 
 
 def derived_features(history: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -98,7 +123,7 @@ def derived_features(history: DataFrame, plans: DataFrame, cfg: Settings = DEFAU
 def visit_features(visits: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,
                    scope: tuple[str, ...] = (), medians: bool = True) -> DataFrame:
     """Visits with every history and derived column: the frame all datasets start from."""
-    return derived_features(history_windows(visits, scope, medians), plans, cfg)
+    return derived_features(history_windows(visits, scope, medians, cfg.history_piece), plans, cfg)
 
 
 # Reference SQL (DuckDB): every visit with its history and derived columns.

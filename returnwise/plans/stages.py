@@ -37,7 +37,7 @@ def visits(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataF
 
 def windows(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Visits with their history but no running medians, without the features that need the maintenance plans."""
-    return history_windows(visits(spark, data_dir, cfg), medians=False)
+    return history_windows(visits(spark, data_dir, cfg), medians=False, piece=cfg.history_piece)
 
 
 def features(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT, medians: bool = True) -> DataFrame:
