@@ -59,6 +59,9 @@ class Settings:
     tree_max_rows: int = 100_000
     tree_bins: int = 255
 
+    # Years that the churn model is tested on, each learnt from the visits before it.
+    backtest_years: tuple[int, ...] = (2022, 2023, 2024)
+
     # Most visits of one vehicle that a task holds; longer histories are cut into pieces of this size.
     history_piece: int = 500_000
 

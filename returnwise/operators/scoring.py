@@ -223,17 +223,21 @@ def margin_days(cfg: Settings = DEFAULT) -> float | None:
     return None
 
 
+def call_state(call_from: Column, call_to: Column, as_of: dt.date) -> Column:
+    """Whether to schedule a call, call now, or call at once because the window has passed."""
+    today = F.lit(as_of)
+    return (F.when(today < call_from, F.lit("programar"))
+            .when(today <= call_to, F.lit("llamar_ahora"))
+            .otherwise(F.lit("llamar_ya")))
+
+
 def call_window(base: Column, days: Column, margin: float | None, as_of: dt.date) -> tuple[Column, ...]:
     """(expected_return, call_from, call_to, state) for a base date and predicted days."""
     half = F.bround(F.lit(float(margin or 0.0)), 0).cast("int")
     expected = F.date_add(base, F.bround(days, 0).cast("int"))
     call_from = F.greatest(F.date_add(base, F.lit(1)), F.date_sub(expected, half))
     call_to = F.date_add(expected, half)
-    today = F.lit(as_of)
-    state = (F.when(today < call_from, F.lit("programar"))
-             .when(today <= call_to, F.lit("llamar_ahora"))
-             .otherwise(F.lit("llamar_ya")))
-    return expected, call_from, call_to, state
+    return expected, call_from, call_to, call_state(call_from, call_to, as_of)
 
 
 def call_plan(catalog: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT,

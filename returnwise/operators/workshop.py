@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, Settings
+from returnwise.operators.consolidation import CONSOLIDATED_VISITS_SQL
 from returnwise.operators.datasets import with_cutoff
+from returnwise.operators.scoring import subject_key
 
 WORKSHOP_OCCUPANCY_SQL = """
 WITH days AS (
@@ -72,3 +74,31 @@ def discards_by_month(features: DataFrame, cfg: Settings = DEFAULT) -> DataFrame
     return features.groupBy(F.trunc("opened_on", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("visits"), *[F.count_if(cause).alias(name) for name, cause in causes.items()],
         F.count_if(any_cause).alias("discarded"))
+
+
+SPLIT_VEHICLE_HISTORIES_SQL = f"""
+WITH all_visits AS (SELECT *, upper(regexp_replace(subject_id, '^\\s+|\\s+$', '', 'g')) AS subject_key FROM ({CONSOLIDATED_VISITS_SQL})),
+spelt AS (SELECT subject_key, subject_id, count(*) AS n FROM all_visits GROUP BY ALL),
+orders AS (SELECT subject_key, visit_id FROM all_visits GROUP BY ALL HAVING count(DISTINCT subject_id) > 1)
+SELECT subject_key, list(subject_id ORDER BY subject_id) AS spellings, CAST(sum(n) AS BIGINT) AS visits,
+       CAST(sum(n) - max(n) AS BIGINT) AS stray_visits,
+       (SELECT count(*) FROM orders o WHERE o.subject_key = spelt.subject_key) AS shared_orders, max(n) = 1 AS unpredictable
+FROM spelt GROUP BY subject_key HAVING count(*) > 1
+"""
+
+
+def split_vehicle_histories(visits: DataFrame) -> DataFrame:
+    """Vehicles whose visits are torn apart because their VIN was typed in several ways.
+
+    ``stray_visits`` lie outside the most used spelling, ``shared_orders`` are work orders found under several spellings, and
+    ``unpredictable`` vehicles have one visit under each, so that none of these histories can be scored.
+    """
+    keyed = visits.select(subject_key(F.col("subject_id")).alias("subject_key"), "subject_id", "visit_id")
+    # A visit is one row, so an order with more rows has more spellings.
+    orders = keyed.groupBy("subject_key", "visit_id").agg(F.count(F.lit(1)).alias("n"))
+    shared = orders.groupBy("subject_key").agg(F.count_if(F.col("n") > 1).alias("shared_orders"))
+    spelt = keyed.groupBy("subject_key", "subject_id").agg(F.count(F.lit(1)).alias("n"))
+    split = spelt.groupBy("subject_key").agg(
+        F.array_sort(F.collect_list("subject_id")).alias("spellings"), F.sum("n").alias("visits"),
+        (F.sum("n") - F.max("n")).alias("stray_visits"), (F.max("n") == 1).alias("unpredictable")).where(F.size("spellings") > 1)
+    return split.join(shared, "subject_key").select("subject_key", "spellings", "visits", "stray_visits", "shared_orders", "unpredictable")

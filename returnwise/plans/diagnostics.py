@@ -52,3 +52,8 @@ def discards_by_month(spark: SparkSession, data_dir: str, cfg: Settings = DEFAUL
 def return_survival_curve(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """How long vehicles stay away after a visit, by work type, with last visits as censored ones."""
     return workshop.return_survival_curve(stages.windows(spark, data_dir, cfg))
+
+
+def split_vehicle_histories(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Vehicles whose history is torn apart by different spellings of their VIN."""
+    return workshop.split_vehicle_histories(stages.visits(spark, data_dir, cfg))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT, NUMERIC_FEATURES, Settings
 from returnwise.operators import evaluation, models, preparation
+from returnwise.operators.datasets import churn_dataset, label_churn
+from returnwise.operators.history import visit_features
 from returnwise.plans import registry, stages
 from returnwise.session import cut_lineage, scratch_path
 
@@ -124,6 +126,37 @@ def feature_importances(spark: SparkSession, data_dir: str, cfg: Settings = DEFA
     return spark.createDataFrame(models.importances(prep, model), "rank INT, feature STRING, importance DOUBLE")
 
 
+def churn_temporal_backtest(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """How well the churn forest would have done in past years, learning only from visits before each.
+
+    Later visits are left out before histories and labels are built.  Metrics are null for a year without test rows, or where
+    the visits before it show one class only.
+    """
+    visits, plans = cut_lineage(stages.visits(spark, data_dir, cfg)), stages.plans_table(spark, data_dir)
+
+    def dataset(known: DataFrame) -> DataFrame:
+        return cut_lineage(churn_dataset(label_churn(visit_features(known, plans, cfg), cfg, dates=known), cfg))
+
+    tested = dataset(visits).withColumn("year", F.year("opened_on"))
+    sizes, scores = [], spark.createDataFrame([], "year INT, label INT, prob DOUBLE")
+    for year in cfg.backtest_years:
+        train, test = dataset(visits.where(F.year("opened_on") < year)), tested.where(F.col("year") == year)
+        seen = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("churn").alias("classes")).first()
+        sizes.append((year, seen.n))
+        if seen.classes == 2:
+            prep, model = models.fit_classifier("RandomForest", train, cfg)
+            scores = scores.unionByName(models.churn_probability(prep, model, test).select("year", F.col("churn").alias("label"), "prob"))
+    scores = cut_lineage(scores)
+    rates = evaluation.threshold_metrics(scores, ("year",), cfg.alert_threshold).select("year", "precision", "recall")
+    auc, ap = (metric(scores, ("year",)).select("year", name) for metric, name in ((evaluation.roc_auc_exact, "auc"), (evaluation.average_precision, "ap")))
+    counts = tested.groupBy("year").agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("churn") == 1).alias("churners"))
+    rows = spark.createDataFrame(sizes, "year INT, n_train BIGINT")
+    for part in (counts, auc, ap, rates):
+        rows = rows.join(part, "year", "left")
+    return rows.select(F.make_date("year", F.lit(1), F.lit(1)).alias("cutoff"), "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
+                       F.coalesce("churners", F.lit(0)).alias("churners"), "auc", "ap", "precision", "recall")
+
+
 ABLATION_SETS = {
     "all": (tuple(NUMERIC_FEATURES), ("payer_type", "work_type", "model_line")),
     "no_model_line": (tuple(NUMERIC_FEATURES), ("payer_type", "work_type")),

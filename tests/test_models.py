@@ -177,3 +177,14 @@ def test_training_run_writes_a_complete_report(spark, small_dir, scratch):
     models_seen = {m.split(".")[0] for m in report.loc[report["section"] == "classification", "metric"]}
     assert models_seen == {"RandomForest", "HistGradientBoosting", "ExtraTrees"}
     assert spark.read.json(f"{scratch}/metrics").count() == len(report)
+
+
+def test_backtest_learns_from_earlier_visits_only(spark, small_dir):
+    few = dataclasses.replace(SMALL, backtest_years=(2014, 2022, 2023))
+    rows = {r.cutoff.year: r for r in learning.churn_temporal_backtest(spark, small_dir, few).collect()}
+    churn = stages.churn(spark, small_dir).withColumn("year", F.year("opened_on"))
+    tests = {r.year: (r.n, r.churners) for r in churn.groupBy("year").agg(F.count("*").alias("n"), F.sum("churn").alias("churners")).collect()}
+    assert sorted(rows) == [2014, 2022, 2023]
+    assert all((r.n_test, r.churners) == tests.get(year, (0, 0)) for year, r in rows.items())
+    assert rows[2014].n_train == 0 and rows[2014].auc is None and 0 < rows[2022].n_train < rows[2023].n_train
+    assert 0 <= rows[2022].auc <= 1 and 0 < rows[2022].ap <= 1
