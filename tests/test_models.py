@@ -188,3 +188,12 @@ def test_backtest_learns_from_earlier_visits_only(spark, small_dir):
     assert all((r.n_test, r.churners) == tests.get(year, (0, 0)) for year, r in rows.items())
     assert rows[2014].n_train == 0 and rows[2014].auc is None and 0 < rows[2022].n_train < rows[2023].n_train
     assert 0 <= rows[2022].auc <= 1 and 0 < rows[2022].ap <= 1
+
+
+def test_histograms_and_sorted_rows_give_the_same_splits():
+    rng = np.random.default_rng(5)
+    code, node = rng.integers(0, 40, 3000), rng.integers(0, 4, 3000)
+    label, weight = rng.integers(0, 9, 3000).astype(float), rng.integers(1, 4, 3000).astype(float)
+    few = forests.best_splits(code, node, label, weight, 4, 5)
+    many = forests.best_splits(code, node, label, weight, 400, 5)  # mostly empty nodes, so rows are sorted
+    assert (few[0] == many[0][:4]).all() and np.allclose(few[1], many[1][:4]) and (few[1] > 0).all()
