@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from returnwise.config import DEFAULT
 from returnwise.operators import models, preparation
 from returnwise.operators import boosting, extra_trees, forests
-from returnwise.operators.trees import bin_inputs
+from returnwise.operators.trees import NODES, TreeEnsemble, bin_inputs, pack
 from returnwise.plans import learning, registry, serving, stages
 
 SMALL = dataclasses.replace(DEFAULT, forest_trees=10, boosting_rounds=5)
@@ -197,3 +197,16 @@ def test_histograms_and_sorted_rows_give_the_same_splits():
     few = forests.best_splits(code, node, label, weight, 4, 5)
     many = forests.best_splits(code, node, label, weight, 400, 5)  # mostly empty nodes, so rows are sorted
     assert (few[0] == many[0][:4]).all() and np.allclose(few[1], many[1][:4]) and (few[1] > 0).all()
+
+
+def test_packed_trees_are_small_and_give_the_values_of_their_leaves():
+    rng = np.random.default_rng(7)
+    x, label = rng.random((20_000, 6)).round(3), rng.integers(0, 2, 20_000).astype(float)
+    codes, borders = bin_inputs(x, 255)
+    drawn = rng.integers(0, 3, (3, len(x))).astype(float)
+    for nodes in (forests.grow_trees(codes, borders, label, drawn, 5, 2, rng), extra_trees.grow_trees(x, label, np.ones(len(x)), 3, 5, rng)):
+        packed = pack(nodes, 3, 6)
+        assert sum(len(array) for tree in packed for array in tree) < 12 * len(nodes[0])
+        model = TreeEnsemble([dict(zip(NODES, tree)) for tree in packed])
+        expected = np.mean([nodes[3][leaves(nodes, x, tree)] for tree in range(3)], axis=0)
+        assert np.allclose(model.values(x), expected) and abs(model.importances().sum() - 1) < 1e-9
