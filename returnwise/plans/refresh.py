@@ -64,7 +64,7 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, plans: DataFrame, publi
 
 
 def catalog_of(lines: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    return catalog_from_features(visit_features(consolidate_visits(lines, cfg), plans, cfg), cfg)
+    return catalog_from_features(visit_features(consolidate_visits(lines, cfg), plans, cfg, lines=lines), cfg)
 
 
 def merged_catalog(published: DataFrame, delta: DataFrame) -> DataFrame:

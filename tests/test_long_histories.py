@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT
 from returnwise.operators import history
@@ -23,3 +24,9 @@ def test_pieces_keep_columns_without_medians(spark, odd_dir):
     pieces = stages.windows(spark, odd_dir, replace(DEFAULT, history_piece=2))
     assert pieces.dtypes == whole.dtypes
     assert pieces.exceptAll(whole).isEmpty() and whole.exceptAll(pieces).isEmpty()
+
+
+def test_lines_tell_that_no_history_is_long_without_a_look_at_the_visits(spark, small_dir):
+    visits = stages.visits(spark, small_dir).where(F.raise_error(F.lit("visits were read")).isNull())
+    rows = history.history_windows(visits, lines=stages.raw_lines(spark, small_dir))
+    assert "gap_median" in rows.columns
