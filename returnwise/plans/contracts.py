@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnwise.config import DEFAULT, Settings
-from returnwise.operators import contracts
+from returnwise.operators import contracts, datasets
 from returnwise.operators.catalog import catalog_from_features, slim_history
 from returnwise.session import cut_lineage
 from returnwise.operators.history import visit_features
@@ -25,9 +25,10 @@ def visits_contract_check(spark: SparkSession, data_dir: str, cfg: Settings = DE
 
 
 def dataset_contract_check(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
-    """Training datasets contract report."""
-    return contracts.dataset_contract_check(stages.regression(spark, data_dir, cfg), stages.churn(spark, data_dir, cfg),
-                                            cfg)
+    """Training datasets contract report; both datasets come from one pass over the histories."""
+    usable = cut_lineage(stages.labelled(spark, data_dir, cfg).where(datasets.quality_filter(cfg)).select(
+        *datasets.DATASET_KEYS, *datasets.DATASET_FEATURES, "visit_total", "days_to_return", "churn"))
+    return contracts.dataset_contract_check(datasets.regression_dataset(usable, cfg), datasets.churn_dataset(usable, cfg), cfg)
 
 
 def catalog_contract_check(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
