@@ -4,9 +4,9 @@ Lines are read in ``extracted_at`` order, batch by batch.  The state is kept
 as mergeable partial aggregates: one row per visit (earliest entry, latest
 close, largest meter, first-by-line attributes as ordered structs, onboarding
 flag) and one row per (visit, type kind, value) with its line count for the
-most-frequent rule.  A batch aggregates its own lines, merges them with the
-state rows of the visits it touches (min/max/sum are associative), and
-writes a new state version; untouched visits are carried over unchanged.  A
+most-frequent rule.  The lines of a batch are merged with the state
+(min/max/sum are associative) in one shuffle of each table, which gives a new
+state version; visits without new lines keep their values.  A
 version becomes visible only when its commit record, holding the last
 ``extracted_at`` it covers, is written, so a job killed mid-batch restarts
 from the last commit and never counts a line twice.
@@ -36,17 +36,14 @@ def _first_by_line_key(column: str) -> Column:
 
 
 def partial_visits(lines: DataFrame, cfg: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """(visit partials, type counts) of raw lines."""
+    """(visit partials, type counts) of raw lines, one line each; merging them with the state sums them up."""
     cleaned = clean_lines(lines, cfg).where(
         F.col("subject_id").isNotNull() & F.col("visit_id").isNotNull()
         & F.col("opened_on").isNotNull() & F.col("closed_on").isNotNull())
-    parts = cleaned.groupBy(*VISIT_KEY).agg(
-        F.min("opened_on").alias("opened_on"), F.max("closed_on").alias("closed_on"), F.max("meter").alias("meter"),
-        *[F.min(_first_by_line_key(c)).alias(f"k_{c}") for c in FIRST_BY_LINE],
-        F.bool_or("is_onboarding").alias("is_onboarding"))
+    parts = cleaned.select(*VISIT_KEY, "opened_on", "closed_on", "meter",
+                           *[_first_by_line_key(c).alias(f"k_{c}") for c in FIRST_BY_LINE], "is_onboarding")
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in TYPE_KINDS])
-    counts = (cleaned.select(*VISIT_KEY, F.inline(kinds)).where(F.col("value").isNotNull())
-              .groupBy(*VISIT_KEY, "kind", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = cleaned.select(*VISIT_KEY, F.inline(kinds), F.lit(1).cast("long").alias("n")).where(F.col("value").isNotNull())
     return parts, counts
 
 
@@ -130,14 +127,9 @@ class VisitsState:
         new_parts, new_counts = partial_visits(batch, cfg)
         old_parts, old_counts = self.load()
         if old_parts is not None:
-            touched = new_parts.select(*VISIT_KEY)
-            merged_parts = merge_parts(old_parts.join(touched, list(VISIT_KEY), "left_semi").unionByName(new_parts))
-            merged_counts = merge_counts(old_counts.join(touched, list(VISIT_KEY), "left_semi")
-                                         .unionByName(new_counts))
-            parts = old_parts.join(touched, list(VISIT_KEY), "left_anti").unionByName(merged_parts)
-            counts = old_counts.join(touched, list(VISIT_KEY), "left_anti").unionByName(merged_counts)
-        else:
-            parts, counts = new_parts, new_counts
+            # A visit without new lines merges with nothing and stays as it is.
+            new_parts, new_counts = old_parts.unionByName(new_parts), old_counts.unionByName(new_counts)
+        parts, counts = merge_parts(new_parts), merge_counts(new_counts)
         target = version + 1
         folder = f"{self.root}/v{target}-{uuid.uuid4().hex[:12]}"
         parts.write.parquet(f"{folder}/parts")
