@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from returnwise.config import DEFAULT, Settings
@@ -26,7 +28,7 @@ def coverage_by_origin(spark: SparkSession, data_dir: str, cfg: Settings = DEFAU
 
 def stay_days_summary(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Days in the workshop per visit."""
-    return diagnostics.stay_days_summary(stages.features(spark, data_dir, cfg, medians=False))
+    return diagnostics.stay_days_summary(stages.features(spark, data_dir, replace(cfg, history_piece=None), medians=False))
 
 
 def approx_rhythm_quantiles(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from returnwise.plans import contracts, learning, stages
+from returnwise.operators import history
+from returnwise.plans import contracts, diagnostics, learning, stages
 from returnwise.session import cut_lineage
 
 
@@ -35,3 +36,10 @@ def test_dataset_gate_builds_the_histories_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(stages, "features", lambda *_, **__: counted)
     assert contracts.dataset_contract_check(spark, small_dir).count() == 9
     assert 0 < seen.value <= labelled.count()
+
+
+@pytest.mark.parametrize("job", ["stay_days_summary"])
+def test_reports_without_history_columns_build_no_histories(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(history, "split_long", lambda *_: pytest.fail("long histories were looked for"))
+    report = getattr(diagnostics, job)(spark, small_dir)
+    assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
