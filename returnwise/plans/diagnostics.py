@@ -23,7 +23,7 @@ def return_rhythm_by_origin(spark: SparkSession, data_dir: str, cfg: Settings =
 
 def coverage_by_origin(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Single-visit vehicles per origin."""
-    return diagnostics.coverage_by_origin(stages.features(spark, data_dir, cfg, medians=False))
+    return diagnostics.coverage_by_origin(stages.features(spark, data_dir, replace(cfg, history_piece=None), medians=False))
 
 
 def stay_days_summary(spark: SparkSession, data_dir: str, cfg: Settings = DEFAULT) -> DataFrame:

@@ -38,7 +38,7 @@ def test_dataset_gate_builds_the_histories_once(spark, small_dir, monkeypatch):
     assert 0 < seen.value <= labelled.count()
 
 
-@pytest.mark.parametrize("job", ["stay_days_summary"])
+@pytest.mark.parametrize("job", ["stay_days_summary", "coverage_by_origin"])
 def test_reports_without_history_columns_build_no_histories(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(history, "split_long", lambda *_: pytest.fail("long histories were looked for"))
     report = getattr(diagnostics, job)(spark, small_dir)
