@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from returnwise.config import DEFAULT
-from returnwise.operators import history
+from returnwise.operators import catalog, history
 from returnwise.plans import stages
 from returnwise.plans import visits as jobs
 from tests.oracle import assert_same, duck_frame
@@ -30,3 +30,8 @@ def test_lines_tell_that_no_history_is_long_without_a_look_at_the_visits(spark,
     visits = stages.visits(spark, small_dir).where(F.raise_error(F.lit("visits were read")).isNull())
     rows = history.history_windows(visits, lines=stages.raw_lines(spark, small_dir))
     assert "gap_median" in rows.columns
+
+
+def test_catalog_from_pieces_matches_reference_sql(spark, odd_dir):
+    rows = stages.catalog(spark, odd_dir, replace(DEFAULT, history_piece=3))
+    assert_same(rows, duck_frame(odd_dir, catalog.SUBJECT_CATALOG_SQL), ["subject_id"])

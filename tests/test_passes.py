@@ -43,3 +43,7 @@ def test_reports_without_history_columns_build_no_histories(spark, small_dir, mo
     monkeypatch.setattr(history, "split_long", lambda *_: pytest.fail("long histories were looked for"))
     report = getattr(diagnostics, job)(spark, small_dir)
     assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_catalog_takes_medians_once_a_vehicle(spark, small_dir):
+    assert "MapInArrow" not in stages.catalog(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
