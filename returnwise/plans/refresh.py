@@ -53,7 +53,7 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, plans: DataFrame, publi
     contracts.raw_lines_gate(raw, cfg)
     visits = cut_lineage(consolidate_visits(clean_lines(raw, cfg), cfg))
     contracts.enforce(contracts.visits_contract_check(visits, cfg), "visits")
-    catalog = cut_lineage(catalog_from_features(visit_features(visits, plans, cfg), cfg))
+    catalog = cut_lineage(catalog_from_features(visit_features(visits, plans, cfg, latest=True), cfg))
     report = contracts.catalog_contract_check(catalog, cfg)
     contracts.enforce(report, "catalog")
     publish_version(spark, publish_root, "catalog", lambda path: write_catalog(catalog, path))
@@ -64,7 +64,7 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, plans: DataFrame, publi
 
 
 def catalog_of(lines: DataFrame, plans: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    return catalog_from_features(visit_features(consolidate_visits(lines, cfg), plans, cfg, lines=lines), cfg)
+    return catalog_from_features(visit_features(consolidate_visits(lines, cfg), plans, cfg, lines=lines, latest=True), cfg)
 
 
 def merged_catalog(published: DataFrame, delta: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from returnwise.operators import history
-from returnwise.plans import contracts, diagnostics, learning, stages
+from returnwise.plans import contracts, diagnostics, learning, refresh, stages
 from returnwise.session import cut_lineage
 
 
@@ -47,3 +47,8 @@ def test_reports_without_history_columns_build_no_histories(spark, small_dir, mo
 
 def test_catalog_takes_medians_once_a_vehicle(spark, small_dir):
     assert "MapInArrow" not in stages.catalog(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_catalog_of_lines_takes_medians_once_a_vehicle(spark, small_dir):
+    catalog = refresh.catalog_of(stages.cleaned(spark, small_dir), stages.plans_table(spark, small_dir))
+    assert "MapInArrow" not in catalog._jdf.queryExecution().optimizedPlan().toString()
