@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from returnwise.config import DEFAULT
 from returnwise.operators import models, preparation
 from returnwise.operators import boosting, extra_trees, forests
-from returnwise.operators.trees import NODES, TreeEnsemble, bin_inputs, pack
+from returnwise.operators.trees import NODES, TreeEnsemble, bin_inputs, grow_ensemble, pack
 from returnwise.plans import learning, registry, serving, stages
 
 SMALL = dataclasses.replace(DEFAULT, forest_trees=10, boosting_rounds=5)
@@ -210,3 +210,17 @@ def test_packed_trees_are_small_and_give_the_values_of_their_leaves():
         model = TreeEnsemble([dict(zip(NODES, tree)) for tree in packed])
         expected = np.mean([nodes[3][leaves(nodes, x, tree)] for tree in range(3)], axis=0)
         assert np.allclose(model.values(x), expected) and abs(model.importances().sum() - 1) < 1e-9
+
+
+def test_each_tree_grows_once(spark, scratch):
+    rows = spark.range(60).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"), (F.col("id") % 2).alias("label"), F.lit(1.0).alias("weight"))
+
+    def grow(x, label, weight, trees, random):
+        with open(f"{scratch}/grown", "a") as log:
+            log.write("tree\n" * trees)
+        return np.full(trees, -1), np.zeros(trees), np.zeros(trees, int), np.full(trees, label.mean()), np.zeros(trees)
+
+    model = grow_ensemble(rows, grow, 60, SMALL)
+    with open(f"{scratch}/grown") as log:
+        assert len(log.readlines()) == 60
+    assert [part.tree for part in model.parts] == list(range(60)) and np.allclose(model.values(np.zeros((2, 1))), 0.5)
