@@ -20,13 +20,13 @@ def feature_drift(train: DataFrame, intake: DataFrame) -> DataFrame:
     sort spreads each input over many tasks.
     """
     def values(rows: DataFrame, side: str) -> DataFrame:
-        cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string" if c in CATEGORICAL_FEATURES else "double").cast("string").alias("text"),
+        cells = [F.struct(F.lit(c).alias("feature"), (F.col(c) if c in CATEGORICAL_FEATURES else F.lit(None)).cast("string").alias("text"),
                           (F.lit(None) if c in CATEGORICAL_FEATURES else F.col(c)).cast("double").alias("number")) for c in MODEL_FEATURES]
         return rows.select(F.inline(F.array(*cells))).select("*", F.lit(side).alias("side"))
 
     every = values(train, "train").unionByName(values(intake, "intake"))
     counts = cut_lineage(every.groupBy("feature", "text", "number").agg(*[F.count_if(F.col("side") == s).cast("double").alias(s) for s in SIDES]))
-    known = F.col("text").isNotNull()
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
     totals = counts.groupBy("feature").agg(*[F.coalesce(F.sum(F.when(known, F.col(s))), F.lit(0.0)).alias(f"n_{s}") for s in SIDES],
                                            *[F.sum(s).alias(f"rows_{s}") for s in SIDES])
     shares = F.broadcast(totals)  # one row per input

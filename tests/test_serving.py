@@ -64,3 +64,11 @@ def test_drift_matches_direct_computation(spark):
     assert abs(got["payer_type"].distance - abs(shares[0] - shares[1])) < 1e-12
     empty = {r.feature: r for r in feature_drift(sides["a"], sides["b"].limit(0)).collect()}
     assert len(empty) == 18 and empty["meter"].distance is None and empty["meter"].null_share_intake is None
+
+
+def test_drift_consolidates_the_lines_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "feature_drift", lambda train, intake: (train, intake))
+    sides = scoring.intake_feature_drift(spark, small_dir)
+    assert not [file for side in sides for file in side.inputFiles() if "work_lines" in file]
+    assert sides[0].count() == stages.churn(spark, small_dir).count()
+    assert sides[1].count() == scoring.intake_recompute_features(spark, small_dir).count()
